@@ -1,0 +1,61 @@
+"""Loading a batch of log lines into a star.
+
+``load_batch`` is the whole load as one set of lazy plans: validate and type the
+lines, grow the four dimensions, aggregate the fact batch, resolve its keys,
+upsert it, and reconcile totals.  The prepared lines feed six consumers, so the
+caller may stage them once (see :func:`starhouse.plans.loading.run_load`).
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from starhouse.operators.dimensions import load_dimension
+from starhouse.operators.facts import fact_batch, upsert_fact
+from starhouse.operators.quality import reconcile
+from starhouse.schema import DATE, DEVICE, LOCATION, PLATFORM, Star
+
+
+@dataclass(frozen=True)
+class LoadResult:
+    star: Star
+    batch: DataFrame
+    reconciliation: DataFrame
+
+
+def grow_dimensions(star: Star, prepared: DataFrame) -> Star:
+    """The star with each dimension grown by the unseen members of ``prepared``."""
+    return star.replace(
+        location=load_dimension(star.location, prepared, LOCATION),
+        platform=load_dimension(star.platform, prepared, PLATFORM),
+        device=load_dimension(star.device, prepared, DEVICE),
+        date=load_dimension(star.date, prepared, DATE),
+    )
+
+
+def load_batch(star: Star, prepared: DataFrame, keep_failure_only: bool = False) -> LoadResult:
+    """Load prepared lines into ``star``: new members, fact upsert, reconciliation.
+
+    Measures of an existing grain are replaced, not added: a batch must hold the
+    full history of every grain it touches.  Loading the same batch twice gives
+    the same star.
+    """
+    grown = grow_dimensions(star, prepared)
+    batch = fact_batch(prepared, grown, keep_failure_only)
+    fact = upsert_fact(grown, batch)
+    return LoadResult(star=grown.replace(fact=fact), batch=batch, reconciliation=reconcile(prepared, batch))
+
+
+def fact_rows_with_grain(result: LoadResult) -> DataFrame:
+    """Fact rows of a first load with their grain columns and counts."""
+    fact = result.star.fact
+    return fact.join(
+        result.batch.select("date_id", "location_id", "platform_id", "device_id",
+                            "quarter", "city", "province", "platform", "device"),
+        ["date_id", "location_id", "platform_id", "device_id"],
+    ).select(
+        "usage_id", "date_id", "location_id", "platform_id", "device_id",
+        "quarter", "city", "province", "platform", "device", "successes", "failures",
+    )
