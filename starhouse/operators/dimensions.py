@@ -108,10 +108,10 @@ def cell_difference(batch: DataFrame, existing: DataFrame, cols: list[str]) -> D
     return result
 
 
-def update_dimension(
+def dimension_additions(
     existing: DataFrame, data: DataFrame, pk: str = "id", match: str = "row", order: str | None = None
 ) -> DataFrame:
-    """Value-based dimension update: the whole table after appending new batch rows.
+    """Rows a value-based update appends, with new keys.
 
     ``match='row'`` adds complete batch rows equal to no stored row;
     ``match='cell'`` adds only rows none of whose cells occurs anywhere in the table.
@@ -132,7 +132,14 @@ def update_dimension(
     else:
         position_order = cols
     numbered = with_positions(added, position_order, pk, base=max_id(existing, pk))
-    return existing.unionByName(numbered.select(pk, *cols))
+    return numbered.select(pk, *cols)
+
+
+def update_dimension(
+    existing: DataFrame, data: DataFrame, pk: str = "id", match: str = "row", order: str | None = None
+) -> DataFrame:
+    """Value-based dimension update: the whole table after appending the new batch rows."""
+    return existing.unionByName(dimension_additions(existing, data, pk, match, order))
 
 
 class RepeatedKeyError(ValueError):
@@ -149,6 +156,14 @@ def repeated_new_keys(existing: DataFrame, data: DataFrame, pk: str) -> DataFram
     )
 
 
+def key_additions(existing: DataFrame, data: DataFrame, pk: str = "id") -> DataFrame:
+    """Batch rows whose key is not stored; refuses repeated new keys with :class:`RepeatedKeyError`."""
+    clash = repeated_new_keys(existing, data, pk).limit(1).collect()
+    if clash:
+        raise RepeatedKeyError(f"new key {clash[0][pk]!r} occurs on {clash[0]['rows']} batch rows")
+    return data.join(existing.select(pk), pk, "left_anti").select(*existing.columns)
+
+
 def update_dimension_by_pk(existing: DataFrame, data: DataFrame, pk: str = "id") -> DataFrame:
     """Key-based dimension update: stored rows unchanged plus batch rows with an unseen key.
 
@@ -156,9 +171,4 @@ def update_dimension_by_pk(existing: DataFrame, data: DataFrame, pk: str = "id")
     stored key.  A new key on two or more batch rows, identical or not, refuses the
     whole update with :class:`RepeatedKeyError`, before anything is written.
     """
-    repeated = repeated_new_keys(existing, data, pk)
-    clash = repeated.limit(1).collect()
-    if clash:
-        raise RepeatedKeyError(f"new key {clash[0][pk]!r} occurs on {clash[0]['rows']} batch rows")
-    added = data.join(existing.select(pk), pk, "left_anti")
-    return existing.unionByName(added.select(*existing.columns))
+    return existing.unionByName(key_additions(existing, data, pk))

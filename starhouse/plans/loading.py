@@ -20,6 +20,8 @@ from starhouse.operators.facts import fact_batch, upsert_fact
 from starhouse.operators.quality import reconcile
 from starhouse.operators.validation import annotate_log, prepare_annotated
 from starhouse.schema import DATE, DEVICE, EXPORT_ORDER, LOCATION, PLATFORM, Star, empty_star
+from starhouse.plans.log_reports import _FACT_GROUPS_SQL
+from starhouse.plans.log_reports import WITH as _WITH
 from starhouse.sources.csv_files import EXPORT_COLUMNS
 from starhouse.sources.store import StarStore
 from starhouse.sources.tables import materialize, read_log, read_star
@@ -134,3 +136,42 @@ def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("usage_id", "date_id", "location_id", "platform_id", "device_id", "successes", "failures",
                 "city", "province", "platform", "device")
     )
+
+
+# The first load written as one SQL statement (DuckDB dialect): member ids are the
+# smallest seq of their key; fact ids follow the export order of the grain.
+
+_FIRST_LOAD_SQL = _WITH + _FACT_GROUPS_SQL + """,
+loc AS (SELECT city, province, min(seq) AS location_id FROM prepared
+        WHERE city IS NOT NULL OR province IS NOT NULL GROUP BY city, province),
+plat AS (SELECT platform, min(seq) AS platform_id FROM prepared WHERE platform IS NOT NULL GROUP BY platform),
+dev AS (SELECT device, min(seq) AS device_id FROM prepared WHERE device IS NOT NULL GROUP BY device),
+qd AS (SELECT quarter, min(seq) AS date_id FROM prepared WHERE event_day IS NOT NULL GROUP BY quarter),
+loaded AS (
+  SELECT row_number() OVER (ORDER BY f.device, f.city, f.province, f.quarter, f.platform) AS usage_id,
+         qd.date_id, loc.location_id, plat.platform_id, dev.device_id,
+         f.quarter, f.city, f.province, f.platform, f.device, f.successes, f.failures
+  FROM fact f JOIN qd USING (quarter) JOIN loc USING (city, province) JOIN plat USING (platform)
+       JOIN dev USING (device)
+)"""
+
+STAR_INITIAL_LOAD_SQL = _FIRST_LOAD_SQL + "\nSELECT * FROM loaded"
+
+LOG_QUARTER_RANKING_SQL = _FIRST_LOAD_SQL + """
+SELECT CAST(rank() OVER (ORDER BY sum(successes + failures) DESC) AS BIGINT) AS rank,
+       CAST(sum(successes + failures) AS BIGINT) AS total_attempts, quarter
+FROM loaded GROUP BY quarter"""
+
+LOG_CONNECTION_STATUS_SQL = _FIRST_LOAD_SQL + """
+SELECT quarter, city, province, platform, device, successes + failures AS total_attempts,
+       CASE WHEN successes > 5 AND failures < 5 THEN 'Actualizado' ELSE 'No actualizado' END AS status
+FROM loaded"""
+
+LOG_TOP_PLATFORMS_SQL = _FIRST_LOAD_SQL + """
+SELECT platform, CAST(sum(successes + failures) AS BIGINT) AS total_attempts,
+       CAST(rank() OVER (ORDER BY sum(successes + failures) DESC) AS BIGINT) AS rank
+FROM loaded GROUP BY platform ORDER BY rank, platform LIMIT 5"""
+
+CSV_EXPORT_SQL = _FIRST_LOAD_SQL + """
+SELECT device, city, province, quarter, platform, successes, failures, date_id, location_id, platform_id, device_id
+FROM loaded"""

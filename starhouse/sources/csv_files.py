@@ -24,7 +24,15 @@ EXPORT_COLUMNS = (
 )
 # Columns of a delivered log drop, each written under this header name.
 DROP_COLUMNS = ("event_date", "locality", "platform", "device", "os", "success", "received_at")
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# Quote with '"', double a quote inside a field, and keep leading and trailing spaces
+# (Spark's writer trims them unless told not to).
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "quote": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -59,7 +67,7 @@ def read_drops(spark: SparkSession, path: str, columns: tuple[str, ...] = DROP_C
     width = len(columns)
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     raw = (
-        spark.read.options(escape='"', quote='"', header="false")
+        spark.read.options(**{**CSV_OPTIONS, "header": "false"})
         .schema(raw_schema)
         .csv(path)
         .select(

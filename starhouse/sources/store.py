@@ -115,7 +115,9 @@ class PendingVersion:
     def write_csv(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as CSV with a header (fields quoted where needed)."""
         path = f"{self.folder}/{name}"
-        df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+        from starhouse.sources.csv_files import CSV_OPTIONS
+
+        df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
         self.written[name] = path
         return path
 
