@@ -65,3 +65,27 @@ def ids_above(existing: DataFrame, id_col: str, first_seq: str, members: DataFra
     lowest = members.agg(F.coalesce(F.min(first_seq), F.lit(1)).cast("long")).scalar()
     shift = F.greatest(F.lit(1) - lowest, F.lit(0))
     return max_id(existing, id_col) + shift + F.col(first_seq)
+
+
+def running_max_before(df: DataFrame, order: str, value: str, name: str, initial: Column | None = None) -> DataFrame:
+    """Add ``name`` = the largest ``value`` among rows with a smaller ``order`` (and ``initial``).
+
+    A distributed prefix maximum: rows are range-partitioned by ``order`` and
+    checkpointed; each partition's maximum goes into a table with one row per
+    partition, whose exclusive prefix maximum is broadcast back; inside each
+    partition a window adds the running maximum of the earlier rows.
+    """
+    ranged = df.repartitionByRange(_partition_count(df), order).withColumn(_PART, F.spark_partition_id())
+    staged = checkpoint(ranged)
+    per_part = staged.groupBy(_PART).agg(F.max(value).alias("_pmax"))
+    earlier_parts = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_part.select(_PART, F.max("_pmax").over(earlier_parts).alias("_before_part"))
+    earlier_rows = Window.partitionBy(_PART).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    parts = [F.col("_before_part"), F.max(value).over(earlier_rows)]
+    if initial is not None:
+        parts.append(initial)
+    return (
+        staged.join(F.broadcast(prefix), _PART)
+        .withColumn(name, F.greatest(*parts))
+        .drop(_PART, "_before_part")
+    )

@@ -108,7 +108,7 @@ def _missing_sql(col: str) -> str:
 # lines.  Used to check the DataFrame code against an independent statement.
 ANNOTATED_LOG_SQL = f"""
 cleaned AS (
-  SELECT seq, source_file, received_at, event_date, locality, success,
+  SELECT seq, source_file, received_at, event_date, locality, platform, success,
          {_missing_sql('event_date')} AS date_text,
          {_missing_sql('locality')} AS loc,
          {_missing_sql('platform')} AS platform_c,

@@ -57,6 +57,18 @@ class StarStore:
             return None
         return commits.select("version", "label").distinct()
 
+    def table_paths(self, name: str) -> list[str]:
+        """Paths of every committed copy of table ``name``, oldest version first."""
+        commits = self._commits()
+        if commits is None:
+            return []
+        rows = commits.where(F.col("table_name") == name).orderBy("version").select("path").collect()
+        return [r["path"] for r in rows]
+
+    def has_label(self, label: str) -> bool:
+        commits = self._commits()
+        return commits is not None and commits.where(F.col("label") == label).limit(1).count() > 0
+
     def paths(self, version: int | None = None) -> dict[str, str]:
         commits = self._commits()
         if commits is None:
