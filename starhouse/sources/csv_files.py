@@ -60,29 +60,29 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 def read_drops(spark: SparkSession, path: str, columns: tuple[str, ...] = DROP_COLUMNS) -> DataFrame:
     """Read delivered CSV drops, binding fields by each file's header and numbering lines in file order.
 
-    Output: ``seq`` (1-based position, files in name order, lines in file order),
-    the ``columns`` as text with missing tokens turned to null, and ``source_file``
-    (the file's name).  Typing is left to :func:`type_drop_columns`.
+    ``path`` is a folder searched recursively.  Output: ``seq`` (1-based position,
+    files in path order, lines in file order), ``file_name`` and the ``columns`` as
+    text with missing tokens turned to null.  Typing is left to :func:`type_drop_columns`.
     """
     width = len(columns)
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
     raw = (
-        spark.read.options(**{**CSV_OPTIONS, "header": "false"})
+        spark.read.options(**{**CSV_OPTIONS, "header": "false", "recursiveFileLookup": "true"})
         .schema(raw_schema)
         .csv(path)
         .select(
             "*",
             F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_row"),
         )
     )
     is_header = reduce(lambda a, b: a & b, [F.col(f"_c{i}").isin(*columns) for i in range(width)])
+    # One header row per file: a table whose size is the number of files the reader listed.
     headers = raw.where(is_header).select("_file", *[F.col(f"_c{i}").alias(f"_h{i}") for i in range(width)])
     lines = raw.where(~is_header).join(F.broadcast(headers), "_file")
     bound = lines.select(
-        "_file", "source_file", "_block", "_row",
+        "_file", "_block", "_row",
         *[
             reduce(
                 lambda acc, i: acc.when(F.col(f"_h{i}") == name, F.col(f"_c{i}")),
@@ -92,8 +92,11 @@ def read_drops(spark: SparkSession, path: str, columns: tuple[str, ...] = DROP_C
             for name in columns
         ],
     )
-    numbered = with_positions(bound, ["source_file", "_file", "_block", "_row"], "seq")
-    return numbered.select("seq", "source_file", *[missing_to_null(c).alias(c) for c in columns])
+    numbered = with_positions(bound, ["_file", "_block", "_row"], "seq")
+    return numbered.select(
+        "seq", F.regexp_extract("_file", r"([^/]*)$", 1).alias("file_name"),
+        *[missing_to_null(c).alias(c) for c in columns],
+    )
 
 
 def type_drop_columns(df: DataFrame) -> DataFrame:
