@@ -34,3 +34,29 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, name, job, sql):
     data = request.getfixturevalue(folder)
     assert_matches_sql(job(spark, data), data, sql)
+
+
+def test_locality_variants_match_plain_python(spark, odd_dir):
+    import re
+
+    import pyarrow.parquet as pq
+
+    from starhouse.functions.log_fields import MISSING_TOKENS
+
+    localities = pq.read_table(f"{odd_dir}/connection_log.parquet", columns=["locality"]).column(0).to_pylist()
+    counts = {}
+    for text in localities:
+        if text is None or text in MISSING_TOKENS:
+            continue
+        counts[text] = counts.get(text, 0) + 1
+
+    def normalize(text):
+        text = re.sub(r"\s*,\s*", ", ", text.lower())
+        return re.sub(r"\s+", " ", text).strip()
+
+    groups = {}
+    for text in counts:
+        groups.setdefault(normalize(text), set()).add(text)
+    expected = sorted((n, v, counts[v]) for n, vs in groups.items() if len(vs) >= 2 for v in vs)
+    got = sorted(tuple(r) for r in lr.locality_spelling_variants(spark, odd_dir).collect())
+    assert got == expected
