@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import html_text, quality, vector_search, warc
+from starhouse.llm import html_text, packing, quality, vector_search, warc
 from starhouse.sources.tables import read_table
 from starhouse.sources.workspace import new_run_dir
 
@@ -47,3 +49,15 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     found = vector_search.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, new_run_dir(spark, "neighbours"))
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens, each next to lexically similar ones."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_definition(), new_run_dir(spark, "packing"))
+
+
+def tokenizer_definition(folder: str | None = None) -> str:
+    """Definition of the word tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        return file.read()
