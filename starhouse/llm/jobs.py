@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import html_text, packing, quality, vector_search, warc
+from starhouse.llm import decontamination, html_text, near_duplicates, packing, quality, vector_search, warc
 from starhouse.sources.tables import read_table
 from starhouse.sources.workspace import new_run_dir
 
@@ -61,3 +61,14 @@ def tokenizer_definition(folder: str | None = None) -> str:
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         return file.read()
+
+
+def leaked_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark passages, with the passages found."""
+    return decontamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all documents over two-word shingles."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_groups(documents, new_run_dir(spark, "near-duplicates"), words_per_shingle=2)

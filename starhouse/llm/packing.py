@@ -8,9 +8,11 @@ where the window ends and its rest stays available.  So only a shard's last wind
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,52 +24,73 @@ from starhouse.llm.text_arrays import slices
 from starhouse.sources.workspace import stage
 
 SHARD_TOKENS = 2 << 20
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 QUERY_TERMS = 24
 NEIGHBOURS = 64
 K1, B = 1.2, 0.75
 PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
+class _WordNumbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
+
+
+class _WordIds:
+    """Token ids of numbered words."""
+
+    def __init__(self):
+        self.number = _WordNumbers()
+        self.ids = np.zeros(0, dtype=np.int32)
+        self.first = np.zeros(1, dtype=np.int64)
+
+    def add(self, words: list) -> None:
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(words), np.int32, sizes.sum())])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
+
+
+# A full stop or comma between a letter and white space.
+_CLOSING_MARK = re.compile(rb"([.,])(?<=[a-z].)(?=[ \n])")
+
+
 class WordTokenizer:
-    """Token ids of texts, remembering each word's ids.
+    """Token ids of texts, remembering the ids of the words met lately.
 
-    For tokenizers that drop white space and never join two words into one token, a text's ids are
-    those of its words in order, and most words of a text have been seen before.
+    For tokenizers that ignore case, drop white space and never join a word with the next or with a
+    mark after it, a text's ids are those of its words in order, and most words have been seen before.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._forget()
-
-    def _forget(self) -> None:
-        self._number: dict[str, int] = {}
-        self._ids = np.zeros(0, dtype=np.int64)
-        self._first = np.zeros(1, dtype=np.int64)
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False)]
-        for word in words:
-            self._number[word] = len(self._number)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self._ids = np.concatenate([self._ids, np.fromiter((i for ids in encoded for i in ids), np.int64, sizes.sum())])
-        self._first = np.concatenate([self._first, self._first[-1] + np.cumsum(sizes)])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self._known, self._older = _WordIds(), _WordIds()
+
+    def _learn(self) -> None:
+        """Find the ids of words that were numbered but not yet encoded."""
+        known, older = self._known, self._older
+        new = list(islice(known.number, len(known.first) - 1, None))
+        unseen = [word for word in new if word not in older.number]
+        encoded = iter(self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False))
+        number = older.number.get
+        ids, first = older.ids, older.first
+        known.add([next(encoded).ids if (n := number(word)) is None else ids[first[n]: first[n + 1]] for word in new])
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the number of ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._number) > CACHED_WORDS:
-            self._forget()
-        new = {word for words in split for word in words}.difference(self._number)
-        if new:
-            self._learn(sorted(new))
-        number = self._number
-        words = np.fromiter((number[word] for words in split for word in words), np.int64, sum(map(len, split)))
-        sizes = self._first[words + 1] - self._first[words]
-        ends = np.cumsum(sizes)
-        ids = self._ids[np.repeat(self._first[words] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        last_words = np.cumsum([len(words) for words in split])
-        return ids, np.diff(np.concatenate([[0], np.concatenate([[0], ends])[last_words]]))
+        if len(self._known.number) > CACHED_WORDS:
+            self._known, self._older = _WordIds(), self._known
+        split = [_CLOSING_MARK.sub(rb" \1", text.lower()).replace(b"\n", b" ").decode().split(" ") for text in texts]
+        counts = np.fromiter(map(len, split), np.int64, len(split))
+        words = np.fromiter(map(self._known.number.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+        self._learn()
+        first = self._known.first
+        sizes = first[words + 1] - first[words]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self._known.ids[np.repeat(first[words] - ends[:-1], sizes) + np.arange(ends[-1])]
+        return ids, np.diff(np.concatenate([[0], ends[np.cumsum(counts)]]))
 
 
 @lru_cache(maxsize=2)
@@ -84,7 +107,7 @@ def tokenize_documents(documents: DataFrame, definition: str, window: int, end_i
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _word_tokenizer(definition)
         for batch in slices(batches, "text"):
-            ids, sizes = tokenizer.encode([text or "" for text in batch.column("text").to_pylist()])
+            ids, sizes = tokenizer.encode([text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()])
             totals, whole, tails = [], [], []
             for text_ids in np.split(ids, np.cumsum(sizes)[:-1]):
                 text_ids = np.append(text_ids, end_id).astype("<u4")

@@ -26,6 +26,10 @@ _IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _TO_LOWER = np.arange(256, dtype=np.uint8)
 _TO_LOWER[ord("A"):ord("Z") + 1] += 32
 
+# Lower case, and every ASCII byte that is neither letter nor digit turned into a space.
+_TO_PLAIN = _TO_LOWER.copy()
+_TO_PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers, so that every output bit depends on every input bit."""
@@ -104,11 +108,13 @@ class Words:
 
     ``start`` and ``end`` are byte positions in ``data``; ``text`` numbers the text a word
     belongs to; ``first`` holds, per text, the number of its first word (one more than texts).
+    ``lower`` turns A-Z into a-z; ``plain`` also takes ASCII punctuation for white space.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, plain: bool = False):
         data, offsets = utf8_arrays(texts)
-        self.data = _TO_LOWER[data] if lower else data
+        data = _TO_PLAIN[data] if plain else _TO_LOWER[data] if lower else data
+        self.data = data
         self.offsets = offsets
         solid = ~_IS_SPACE[data]
         begins, finishes = solid.copy(), solid.copy()
