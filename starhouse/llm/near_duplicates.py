@@ -11,15 +11,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.components import component_roots
 from starhouse.llm.text_arrays import RunHashes, Words, mix, slices
 from starhouse.sources.workspace import stage
 
-BANDS, BAND_ROWS = 32, 4
-POSITIONS = BANDS * BAND_ROWS
+POSITIONS = 256
+BANDS, BAND_ROWS = 42, 6
+# Documents of each band that all others in it are compared with first.
+LEADERS = 4
 
 
 def shingle_sets(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,28 +69,48 @@ def super_min_hash(elements: np.ndarray, first: np.ndarray, positions: int = POS
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One key per band; equal keys mean equal signature values in the same band."""
-    parts = signature.reshape(len(signature), BANDS, BAND_ROWS)
+    parts = signature[:, : BANDS * BAND_ROWS].reshape(len(signature), BANDS, BAND_ROWS)
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(signature), 1))
     for row in range(BAND_ROWS):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + parts[:, :, row])
     return keys
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """Two bits of each signature value, packed into 64-bit integers."""
+    bits = (signature & np.uint64(3)).reshape(len(signature), POSITIONS // 32, 32)
+    return (bits << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
+
+
+def _may_be_similar(one: str, other: str, least_percent: int) -> Column:
+    """Whether sketches differ in few enough positions for the similarity asked for.
+
+    Two values differ in their two bits with probability 3/4 (1 - similarity); the limit lies six standard
+    deviations above what that gives at the least similarity.
+    """
+    share = 0.75 * (1 - least_percent / 100)
+    limit = POSITIONS * share + 6 * (POSITIONS * share * (1 - share)) ** 0.5
+    words = [f"{one}[{i}] ^ {other}[{i}]" for i in range(POSITIONS // 32)]
+    return F.expr(" + ".join(f"bit_count((({w}) | shiftright({w}, 1)) & 6148914691236517205L)" for w in words)) <= int(limit)
+
+
 def _signatures(documents: DataFrame, words_per_shingle: int) -> DataFrame:
-    """Per document the size of its shingle set, two checksums of the set and its band keys."""
+    """Per document the size of its shingle set, two checksums of the set, its band keys and its sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             elements, first = shingle_sets(batch.column("text"), words_per_shingle)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(elements + np.uint64(seed)), dtype=np.uint64)]) for seed in (7, 11)]
-            keys = band_keys(super_min_hash(elements, first)).view(np.int64)
+            signature = super_min_hash(elements, first)
+            lists = [pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * part.shape[1]),
+                                              pa.array(part.view(np.int64).reshape(-1)))
+                     for part in (band_keys(signature), sketches(signature))]
             sizes = np.diff(first)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes), *(pa.array((s[first[1:]] - s[first[:-1]]).view(np.int64)) for s in sums),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BANDS), pa.array(keys.reshape(-1)))],
-                ["doc_id", "n_shingles", "sum1", "sum2", "bands"])
+                 *lists], ["doc_id", "n_shingles", "sum1", "sum2", "bands", "sketch"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>")
+        sign, "doc_id long, n_shingles long, sum1 long, sum2 long, bands array<long>, sketch array<long>")
 
 
 def _full_sets(documents: DataFrame, ids: DataFrame, words_per_shingle: int) -> DataFrame:
@@ -123,38 +145,45 @@ def near_duplicate_groups(documents: DataFrame, work_dir: str, words_per_shingle
     (whether the document is that smallest one).  Documents without words (null and empty texts too) link with
     nothing.  Other columns are ignored.
 
-    Documents with equal sets stand for each other.  In each band, every document is compared with the band's
-    smallest one first; pairs that are still in different groups after that are all compared.
+    Documents with equal sets stand for each other.  In each band, a few leaders are compared with all others
+    first, which joins nearly all of a large group; then pairs that are still in different groups are compared.
+    Sketches rule out dissimilar pairs before their full sets are read.
     """
     signed = stage(_signatures(documents, words_per_shingle), f"{work_dir}/signatures")
     same = ["n_shingles", "sum1", "sum2"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     members = stage(signed.select("doc_id", *same).join(classes, same, "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), f"{work_dir}/members")
-    leaders = members.where("doc_id = class_id and n_shingles > 0").select("doc_id")
-    banded = stage(signed.join(leaders, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band")),
-                   f"{work_dir}/bands")
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    banded = stage(banded.join(shared, "band"), f"{work_dir}/shared")
-
-    def links(pairs: DataFrame, label: str) -> DataFrame:
-        pairs = stage(pairs.distinct(), f"{work_dir}/{label}-pairs")
-        ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+    firsts = members.where("doc_id = class_id and n_shingles > 0").select("doc_id")
+    banded = signed.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
+    leaders = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(LEADERS)]
+    shared = banded.groupBy("band").agg(F.array_distinct(F.array(*leaders)).alias("leaders"), F.count("*").alias("n")).where("n > 1")
+    banded = stage(banded.join(shared.drop("n"), "band"), f"{work_dir}/shared")
+    sketch = signed.select("doc_id", "sketch")
+
+    def confirmed(pairs: DataFrame, label: str) -> DataFrame:
+        pairs = stage(pairs, f"{work_dir}/{label}-pairs")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = stage(_full_sets(documents, ids, words_per_shingle), f"{work_dir}/{label}-sets")
         both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("elements_b")), "b").join(
             sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("elements_a")), "a")
         return stage(both.select("a", "b", "elements_a", "elements_b").mapInArrow(_confirm(least_percent), "a long, b long"),
                      f"{work_dir}/{label}-links")
 
-    first = links(banded.where("doc_id != a").select("a", F.col("doc_id").alias("b")), "first")
-    roots = component_roots(first).withColumnRenamed("node", "doc_id")
-    placed = banded.join(roots, "doc_id", "left").select("band", "doc_id", "a", F.coalesce("root", "doc_id").alias("root"))
+    led = banded.select(F.explode("leaders").alias("leader"), "doc_id").where("leader != doc_id").select(
+        F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
+    led = led.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
+    links = confirmed(led.where(_may_be_similar("sketch_a", "sketch_b", least_percent)).select("a", "b"), "led")
+
+    roots = component_roots(links).withColumnRenamed("node", "doc_id")
+    placed = banded.select("band", "doc_id").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    placed = stage(placed.join(split, "band", "left_semi").where("doc_id != a"), f"{work_dir}/split")
-    other = placed.select("band", F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
-    rest = placed.select("band", F.col("doc_id").alias("a"), "root").join(other, "band").where("a < b and root != root_b")
-    found = first.unionByName(links(rest.select("a", "b"), "rest"))
-    groups = component_roots(found).select(F.col("node").alias("class_id"), "root")
+    placed = stage(placed.join(split, "band", "left_semi").join(sketch, "doc_id"), f"{work_dir}/split")
+    one, other = placed.select("doc_id", "band", "root", "sketch").toDF("a", "band", "root_a", "sketch_a"), placed.select("doc_id", "band", "root", "sketch").toDF("b", "band", "root_b", "sketch_b")
+    rest = one.join(other, (one.band == other.band) & (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
+                    & _may_be_similar("sketch_a", "sketch_b", least_percent))
+    links = links.unionByName(confirmed(rest.select("a", "b").distinct(), "rest"))
+    groups = component_roots(links).select(F.col("node").alias("class_id"), "root")
     component = F.coalesce("root", "class_id")
     return members.join(groups, "class_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
