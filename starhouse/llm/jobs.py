@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import decontamination, html_text, near_duplicates, packing, quality, vector_search, warc
+from starhouse.llm import (decontamination, html_text, near_duplicates, packing, personal_data, quality, repeated_words,
+                            vector_search, warc)
 from starhouse.sources.tables import read_table
 from starhouse.sources.workspace import new_run_dir
 
@@ -72,3 +73,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents over two-word shingles."""
     documents = read_table(spark, data_dir, "documents")
     return near_duplicates.near_duplicate_groups(documents, new_run_dir(spark, "near-duplicates"), words_per_shingle=2)
+
+
+def documents_without_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents after removing runs of 13 words that an earlier document holds."""
+    return repeated_words.remove_repeated_words(read_table(spark, data_dir, "documents"), new_run_dir(spark, "repeated-words"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    documents = read_table(spark, data_dir, "documents")
+    return personal_data.find_personal_data(documents, personal_data.train_detector(documents))
