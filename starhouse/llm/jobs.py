@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import (decontamination, html_text, near_duplicates, packing, personal_data, quality, repeated_words,
-                            vector_search, warc)
+from starhouse.llm import (decontamination, html_text, near_duplicates, packing, personal_data, quality, repeated_bytes,
+                            repeated_words, vector_search, warc)
 from starhouse.sources.tables import read_table
 from starhouse.sources.workspace import new_run_dir
 
@@ -84,3 +84,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     documents = read_table(spark, data_dir, "documents")
     return personal_data.find_personal_data(documents, personal_data.train_detector(documents))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents after removing 100-byte strings that occur earlier in the corpus."""
+    return repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents"), new_run_dir(spark, "repeated-bytes"))

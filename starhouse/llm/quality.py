@@ -139,6 +139,15 @@ def score_quality(documents: DataFrame, model: OrdinalModel) -> DataFrame:
         score, "doc_id long, expected_grade double, top_probability double")
 
 
+def keep_good(documents: DataFrame, model: OrdinalModel, least_top_probability: float) -> DataFrame:
+    """Documents whose highest grade is at least that probable, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield batch.filter(pa.array(model.tails(batch.column("text"))[:, -1] >= least_top_probability))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def grades_from_labels(labels: DataFrame) -> DataFrame:
     """Ratings on one scale: 0 for toxic texts, 1 for other low-quality ones, 2 for good ones."""
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
