@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 
 from starhouse.llm.slices import SENT, SENT_SCHEMA, SlicedCorpus, each_slice, found_elsewhere, range_starts, receive, send
 from starhouse.llm.suffix_sort import Suffixes
-from starhouse.llm.text_arrays import SLICE_BYTES, RunHashes, byte_values, mix, utf8_arrays
+from starhouse.llm.text_arrays import SLICE_BYTES, RunHashes, byte_values, utf8_arrays
 from starhouse.sources.workspace import stage
 
 # A byte that UTF-8 never uses stands for what lies outside a text.
 OUTSIDE = 0xFF
+GROUPED_ROWS = 8_192
 PLACES = pa.schema([("slice_id", pa.int64()), ("range", pa.int32()), ("hashes", pa.binary()), ("around", pa.binary())])
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                     ("kept_sha256", pa.string())])
@@ -72,6 +73,28 @@ def _classes(suffixes: Suffixes, group: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order, common
 
 
+def _reach(around: np.ndarray, group: np.ndarray, half: int) -> np.ndarray:
+    """For each row, how far repeated strings reach to the left of its anchor (plus one) and to the right; else zeros."""
+    left, right = around[:, :half], around[:, half:]
+    room = [(side != OUTSIDE).sum(axis=1) for side in (left, right)]
+    sides = [_classes(Suffixes(np.ascontiguousarray(side)), group) for side in (left, right)]
+    furthest, nearest = np.zeros(len(group), np.int64), np.full(len(group), half + 1)
+    for before in range(half + 1):
+        # Equal strings agree in ``before`` bytes to the left of the anchor and in the rest to the right.
+        key = np.zeros(len(group), dtype=np.int64)
+        for (rank, common), length in zip(sides, (before, half - before)):
+            number = np.empty(len(group), dtype=np.int64)
+            number[rank] = np.cumsum(common < length)
+            key = key * (len(group) + 1) + number
+        fits = np.flatnonzero((room[0] >= before) & (room[1] >= half - before))
+        _, first, member = np.unique(key[fits], return_index=True, return_inverse=True)
+        later = fits[first[member] < np.arange(len(fits))]
+        furthest[later] = before
+        nearest[later] = np.minimum(nearest[later], before)
+    found = nearest <= half
+    return np.where(found[:, None], np.stack([furthest + 1, half - nearest], axis=1), 0)
+
+
 def _extend(table: pa.Table, half: int) -> pa.Table:
     """How far the repeated strings around each anchor reach to both sides of it; zeros where there are none."""
     table = table.sort_by("slice_id")
@@ -86,25 +109,10 @@ def _extend(table: pa.Table, half: int) -> pa.Table:
     repeated[:-1] |= repeated[1:]
     order, group = order[repeated], ordered[repeated]
     reach = np.zeros((len(repeated), 2), dtype=np.uint8)
-    if len(order):
-        left, right = around[order, :half], around[order, half:]
-        room = [(side != OUTSIDE).sum(axis=1) for side in (left, right)]
-        sides = [_classes(Suffixes(np.ascontiguousarray(side)), group) for side in (left, right)]
-        furthest, nearest = np.zeros(len(order), np.int64), np.full(len(order), half + 1)
-        for before in range(half + 1):
-            # Equal strings agree in ``before`` bytes to the left of the anchor and in the rest to the right.
-            key = np.zeros(len(order), dtype=np.int64)
-            for (rank, common), length in zip(sides, (before, half - before)):
-                number = np.empty(len(order), dtype=np.int64)
-                number[rank] = np.cumsum(common < length)
-                key = key * (len(order) + 1) + number
-            fits = np.flatnonzero((room[0] >= before) & (room[1] >= half - before))
-            _, first, member = np.unique(key[fits], return_index=True, return_inverse=True)
-            later = fits[first[member] < np.arange(len(fits))]
-            furthest[later] = before
-            nearest[later] = np.minimum(nearest[later], before)
-        found = nearest <= half
-        reach[order[found]] = np.stack([furthest, half - nearest], axis=1)[found] + [1, 0]
+    # Groups are handled some thousand rows at a time, so memory follows the largest group only.
+    cuts = np.unique(np.searchsorted(group, group[::GROUPED_ROWS]))
+    for low, high in zip(cuts, np.append(cuts[1:], len(group))):
+        reach[order[low:high]] = _reach(around[order[low:high]], group[low:high], half)
     parts = [part.tobytes() for part in np.split(reach, np.cumsum(sizes)[:-1])]
     return pa.table([table["slice_id"], table["range"], pa.array(parts, pa.binary())], ["slice_id", "range", "bits"])
 
