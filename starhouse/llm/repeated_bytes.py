@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from starhouse.llm.slices import SENT, SENT_SCHEMA, SlicedCorpus, each_slice, found_elsewhere, range_starts, receive, send
 from starhouse.llm.suffix_sort import Suffixes
-from starhouse.llm.text_arrays import SLICE_BYTES, RunHashes, byte_values, utf8_arrays
+from starhouse.llm.text_arrays import SLICE_BYTES, RunHashes, byte_values, mix, powers, utf8_arrays
 from starhouse.sources.workspace import stage
 
 # A byte that UTF-8 never uses stands for what lies outside a text.
@@ -75,8 +75,26 @@ def _classes(suffixes: Suffixes, group: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def _reach(around: np.ndarray, group: np.ndarray, half: int) -> np.ndarray:
     """For each row, how far repeated strings reach to the left of its anchor (plus one) and to the right; else zeros."""
+    room = [(side != OUTSIDE).sum(axis=1) for side in (around[:, :half], around[:, half:])]
+    # Where all bytes around equal those of an earlier row, every string that fits into the text is repeated.
+    checks = mix((byte_values(9)[around] * powers(2 * half)).sum(axis=1, dtype=np.uint64) ^ group)
+    _, first, member = np.unique(checks, return_index=True, return_inverse=True)
+    earlier = first[member]
+    copy = (earlier < np.arange(len(group))) & (group == group[earlier]) & (around == around[earlier]).all(axis=1)
+    out = np.where((copy & (room[0] + room[1] >= half))[:, None], np.stack([room[0] + 1, room[1]], axis=1), 0)
+    # Among the other rows, only those that share their anchor with another one need a closer look.
+    rest = np.flatnonzero(~copy)
+    alone = np.ones(len(rest) + 1, dtype=bool)
+    alone[1:-1] = group[rest][1:] != group[rest][:-1]
+    rest = rest[~(alone[:-1] & alone[1:])]
+    if len(rest):
+        out[rest] = _compare(around[rest], group[rest], [side[rest] for side in room], half)
+    return out
+
+
+def _compare(around: np.ndarray, group: np.ndarray, room: list[np.ndarray], half: int) -> np.ndarray:
+    """``_reach`` for rows that differ from each other, with the number of bytes that their texts have on each side."""
     left, right = around[:, :half], around[:, half:]
-    room = [(side != OUTSIDE).sum(axis=1) for side in (left, right)]
     sides = [_classes(Suffixes(np.ascontiguousarray(side)), group) for side in (left, right)]
     furthest, nearest = np.zeros(len(group), np.int64), np.full(len(group), half + 1)
     for before in range(half + 1):
@@ -136,7 +154,7 @@ def _remove(documents: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, lo
     return rows
 
 
-def remove_repeated_bytes(documents: DataFrame, work_dir: str, size: int = 100, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def remove_repeated_bytes(documents: DataFrame, work_dir: str, size: int = 100, slice_bytes: int = SLICE_BYTES // 4) -> DataFrame:
     """Remove every byte covered by a ``size``-byte string that also starts earlier.
 
     ``size`` is even and at most 400.  Earlier means in a document with a smaller id, or before it in the same
