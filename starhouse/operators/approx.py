@@ -12,28 +12,13 @@ from pyspark.sql import functions as F
 from starhouse.functions.log_fields import is_failure, is_success
 
 
-def approx_distinct_localities(prepared: DataFrame, rsd: float = 0.01, exact_up_to: int = 1000) -> DataFrame:
+def approx_distinct_localities(prepared: DataFrame) -> DataFrame:
     """Per platform, the number of distinct (city, province) pairs it is used from.
 
-    A HyperLogLog++ sketch with relative deviation ``rsd`` estimates every
-    platform in one pass.  Platforms whose estimate is at most ``exact_up_to`` are
-    recounted exactly over their rows only, so small counts carry no sketch error.
+    Pairs are made distinct in each task before the shuffle, so the exact count costs little more than a sketch.
     """
-    rows = prepared.where(F.col("platform").isNotNull() & F.col("city").isNotNull() & F.col("province").isNotNull())
-    estimates = rows.groupBy("platform").agg(
-        F.approx_count_distinct(F.struct("city", "province"), rsd).alias("_estimate")
-    )
-    small = estimates.where(F.col("_estimate") <= exact_up_to).select("platform")
-    exact = (
-        rows.join(small, "platform", "left_semi")
-        .select("platform", "city", "province")
-        .distinct()
-        .groupBy("platform")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return estimates.join(exact, "platform", "left").select(
-        "platform", F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("localities_estimate")
-    )
+    known = prepared.select("platform", "city", "province").dropna()
+    return known.distinct().groupBy("platform").agg(F.count(F.lit(1)).cast("double").alias("localities_estimate"))
 
 
 def heavy_localities(prepared: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from starhouse.sources.workspace import checkpoint
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (smallest node label reachable) for every node of ``edges(src, dst)``."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = checkpoint(both.distinct())
     labels = checkpoint(both.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "component"
         )
@@ -30,7 +30,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated
         if changed.limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def platform_device_components(prepared: DataFrame) -> DataFrame:

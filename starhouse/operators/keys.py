@@ -1,6 +1,6 @@
 """Surrogate keys and row positions without a single-partition sort.
 
-Dimension members take ``offset + first_seq`` as id, so no ordering job is needed.
+Dimension members take the position of their first line, above all stored ids, as id, so no ordering job is needed.
 Where an id must be a position in sort order (first-load fact ids, appended
 rows), :func:`with_positions` range-partitions the rows, numbers them inside each
 partition, stages that result, and adds each partition's row offset from a table
@@ -58,13 +58,13 @@ def max_id(df: DataFrame, id_col: str) -> Column:
 def ids_above(existing: DataFrame, id_col: str, first_seq: str, members: DataFrame) -> Column:
     """Id expression for new members: unique, and above every id of ``existing``.
 
-    Each member's id is ``offset + first_seq``; ``offset`` is the largest stored id,
-    or 0 on an empty table, so a first load gives each member the position of its
-    first line.  Should a sequence start below 1, ``offset`` shifts it up.
+    A member's id is the position of its first line, moved up just far enough to clear the
+    stored ids.  Batches loaded in order therefore give the same ids as one load of all lines.
     """
-    lowest = members.agg(F.coalesce(F.min(first_seq), F.lit(1)).cast("long")).scalar()
-    shift = F.greatest(F.lit(1) - lowest, F.lit(0))
-    return max_id(existing, id_col) + shift + F.col(first_seq)
+    lowest = members.agg(F.min(first_seq).cast("long")).scalar()
+    stored = existing.agg(F.max(id_col).cast("long")).scalar()
+    # ``greatest`` skips nulls, so an empty table moves nothing.
+    return F.col(first_seq) + F.greatest(stored - lowest + 1, F.lit(0))
 
 
 def running_max_before(df: DataFrame, order: str, value: str, name: str, initial: Column | None = None) -> DataFrame:

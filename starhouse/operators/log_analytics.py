@@ -148,18 +148,9 @@ def late_lines(prepared_with_arrival: DataFrame, max_lag_days: int = 7) -> DataF
 
 
 def duplicate_lines(log: DataFrame) -> DataFrame:
-    """Lines equal to an earlier line in every column but seq: seq and first_seq of the first copy.
-
-    Repeated lines are found by one aggregation (partial per task) and joined back
-    with null-safe equality; the adaptive planner splits a hot group across tasks.
-    """
-    repeated = (
-        log.groupBy(*LINE_COLUMNS)
-        .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-    )
-    joined = join_null_safe(log.select("seq", *LINE_COLUMNS), repeated, LINE_COLUMNS)
-    return joined.where(F.col("seq") > F.col("first_seq")).select("seq", "first_seq")
+    """Lines equal to an earlier line in every column but seq: seq and first_seq of the first copy."""
+    first = F.min("seq").over(Window.partitionBy(*LINE_COLUMNS))
+    return log.select("seq", first.alias("first_seq")).where("seq > first_seq")
 
 
 def source_file_summary(log: DataFrame) -> DataFrame:

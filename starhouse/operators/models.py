@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.stat import Summarizer
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -63,30 +64,25 @@ def area_under_roc(scores: DataFrame, labels: DataFrame) -> float:
     return (row["rsum"] - row["pos"] * (row["pos"] + 1) / 2.0) / (row["pos"] * row["neg"])
 
 
-def location_profiles(prepared: DataFrame, top_platforms: int = 8) -> DataFrame:
-    """Per location: lines, failure rate and the share of each of the busiest platforms."""
-    rows = prepared.where(F.col("city").isNotNull() & F.col("province").isNotNull())
-    busiest = (
-        rows.where(F.col("platform").isNotNull()).groupBy("platform").agg(F.count(F.lit(1)).alias("_n"))
-        .orderBy(F.desc("_n"), "platform").limit(top_platforms).select("platform")
-    )
-    names = [r["platform"] for r in busiest.collect()]
-    shares = {
-        f"share_{i}": F.count_if(F.col("platform") == name) / F.count(F.lit(1)) for i, name in enumerate(names)
-    }
-    return rows.groupBy("city", "province").agg(
-        F.count(F.lit(1)).alias("lines"),
-        (F.count_if(is_failure("success")) / F.greatest(F.count_if(is_failure("success") | is_success("success")), F.lit(1)))
-        .alias("failure_rate"),
-        *[expr.alias(name) for name, expr in shares.items()],
-    )
+def location_profiles(prepared: DataFrame) -> DataFrame:
+    """Per location: lines, failure rate and a vector with the share of every platform."""
+    failed = is_failure("success")
+    counts = prepared.where(F.col("city").isNotNull() & F.col("province").isNotNull()).groupBy("city", "province", "platform").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(failed).alias("failures"),
+        F.count_if(failed | is_success("success")).alias("attempts"))
+    # Platforms are a small fixed set, which the indexer may list.
+    indexer = StringIndexer(inputCol="platform", outputCol="_index", handleInvalid="keep", stringOrderType="alphabetAsc")
+    encoder = OneHotEncoder(inputCol="_index", outputCol="_platform", dropLast=False)
+    encoded = Pipeline(stages=[indexer, encoder]).fit(counts).transform(counts)
+    return encoded.groupBy("city", "province").agg(
+        F.sum("lines").alias("lines"), (F.sum("failures") / F.greatest(F.sum("attempts"), F.lit(1))).alias("failure_rate"),
+        Summarizer.mean(F.col("_platform"), F.col("lines").cast("double")).alias("platform_mix"))
 
 
 def location_profile_clusters(prepared: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster locations by platform mix and failure rate (k-means on standardized profiles)."""
     profiles = location_profiles(prepared)
-    feature_cols = [c for c in profiles.columns if c.startswith("share_")] + ["failure_rate"]
-    assembler = VectorAssembler(inputCols=feature_cols, outputCol="_raw")
+    assembler = VectorAssembler(inputCols=["platform_mix", "failure_rate"], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles)

@@ -97,9 +97,12 @@ def fact_by_grain(star: Star) -> DataFrame:
     )
 
 
-def daily_file_load_resumable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the log file by file into an empty star, resuming where a stop left off; the final fact."""
-    store = StarStore(spark, new_run_dir(spark, "daily_files"))
+def daily_file_load_resumable(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Load the log file by file into an empty star and return the final fact.
+
+    With the ``run_dir`` of a run that stopped, files that it committed are skipped.
+    """
+    store = StarStore(spark, run_dir or new_run_dir(spark, "daily_files"))
     log = read_log(spark, data_dir)
     load_files(spark, log, store)
     return fact_by_grain(store.read_star())

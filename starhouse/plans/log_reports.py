@@ -41,8 +41,12 @@ LOG_VALIDATION_SQL = WITH + "\nSELECT seq, reason FROM annotated WHERE reason IS
 
 
 def prepare_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each valid log line as typed fields."""
-    return prepared_log(spark, data_dir)
+    """Each valid log line as typed fields; refused lines go to a quarantine table with their reason."""
+    annotated = annotate_log(read_log(spark, data_dir))
+    refused = annotated.where(F.col("reason").isNotNull())
+    store = StarStore(spark, new_run_dir(spark, "prepared-log"))
+    store.commit({"prepared_log": prepare_annotated(annotated), "quarantine": refused}, label="prepared log")
+    return store.read("prepared_log")
 
 
 PREPARE_LOG_SQL = WITH + """

@@ -60,32 +60,11 @@ def connection_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.orderBy(*[F.asc_nulls_last(c) for c in ("device", "quarter", "city", "province", "platform")])
 
 
-CONNECTION_STATUS_SQL = """
-SELECT t.quarter, u.city, u.province, p.platform, d.device,
-       CAST(sum(c.successes) + sum(c.failures) AS BIGINT) AS total_attempts,
-       CASE WHEN sum(c.successes) > 5 AND sum(c.failures) < 5 THEN 'Actualizado' ELSE 'No actualizado' END AS status
-FROM fact_usage c
-JOIN dim_date t ON c.date_id = t.date_id
-JOIN dim_location u ON c.location_id = u.location_id
-JOIN dim_platform p ON c.platform_id = p.platform_id
-JOIN dim_device d ON c.device_id = d.device_id
-GROUP BY t.quarter, u.city, u.province, p.platform, d.device"""
-
-
 def top_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five platforms with most attempts, read from the refreshed status view, ties cut by name."""
     return reports.top_platforms(connection_status(spark, data_dir))
 
 
-PLATFORM_TOTALS_SQL = f"""
-WITH v AS ({CONNECTION_STATUS_SQL})
-SELECT platform, CAST(sum(total_attempts) AS BIGINT) AS total_attempts,
-       CAST(rank() OVER (ORDER BY sum(total_attempts) DESC NULLS FIRST) AS BIGINT) AS rank
-FROM v GROUP BY platform"""
-
-TOP_PLATFORMS_SQL = PLATFORM_TOTALS_SQL + "\nORDER BY rank, platform NULLS LAST LIMIT 5"
-
-
 def platform_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status view re-aggregated to one ranked row per platform."""
     return reports.platform_totals(connection_status(spark, data_dir))

@@ -11,7 +11,6 @@ source files each batch read.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,9 +39,7 @@ class EpochState:
     def all(self, name: str) -> DataFrame | None:
         """Every committed copy of ``name`` together (an output appended each batch)."""
         paths = self.store.table_paths(name)
-        if not paths:
-            return None
-        return reduce(lambda a, b: a.unionByName(b), [self.spark.read.parquet(p) for p in paths])
+        return self.spark.read.parquet(*paths) if paths else None
 
     def commit(self, epoch_id: int, tables: dict[str, DataFrame]) -> None:
         self.store.commit(tables, label=self.label(epoch_id))

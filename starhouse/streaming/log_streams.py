@@ -5,7 +5,8 @@ micro-batch exactly once through :class:`EpochState`.  Inside a batch all work i
 ordinary DataFrame code: aggregations with partial aggregation, anti-joins
 against the state, and, where a rule depends on line order, a distributed
 prefix scan rather than one ordered task.  The final result of each job does not
-depend on how the stream is cut into batches.
+depend on how the stream is cut into batches.  A job given the ``run_dir`` of an earlier
+run goes on where that run stopped.
 """
 
 from __future__ import annotations
@@ -101,17 +102,17 @@ class StreamingStarLoad:
         return lookup_keys(self.fact(), self.current_star())
 
 
-def star_streaming_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_streaming_load(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Keep a star current from the streamed log; the accumulated fact per grain."""
-    root = new_run_dir(spark, "star_stream")
+    root = run_dir or new_run_dir(spark, "star_stream")
     loader = StreamingStarLoad(spark, root)
     run_stream(table_stream(spark, data_dir), loader, f"{root}/_checkpoint")
     return loader.fact()
 
 
-def stream_quarter_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarter_ranking(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The quarter ranking kept current from the streamed log."""
-    root = new_run_dir(spark, "quarter_stream")
+    root = run_dir or new_run_dir(spark, "quarter_stream")
     loader = StreamingStarLoad(spark, root)
     run_stream(table_stream(spark, data_dir), loader, f"{root}/_checkpoint")
     return ranking_from_fact(loader.fact())
@@ -166,18 +167,18 @@ class DailyPlatformCounts:
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DailyPlatformCounts:
-    root = new_run_dir(spark, "daily_stream")
+    root = run_dir or new_run_dir(spark, "daily_stream")
     job = DailyPlatformCounts(spark, root)
     run_stream(table_stream(spark, data_dir), job, f"{root}/_checkpoint")
     return job
 
 
-def stream_daily_platform_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_platform_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streaming daily counts per platform, dropping lines whose day was already closed."""
     return _daily(spark, data_dir).counts()
 
 
-def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_rows(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Lines the streaming daily counts dropped, with the horizon that closed their day."""
     return _daily(spark, data_dir).late_rows()
 
@@ -204,9 +205,9 @@ class DistinctLines:
         return self.state.all("distinct_lines")
 
 
-def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_lines(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each distinct log line once, as read from the stream."""
-    root = new_run_dir(spark, "dedup_stream")
+    root = run_dir or new_run_dir(spark, "dedup_stream")
     job = DistinctLines(spark, root)
     run_stream(table_stream(spark, data_dir), job, f"{root}/_checkpoint")
     return job.lines()
@@ -216,7 +217,10 @@ def stream_dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class FileIngest:
-    """Loads each delivered file once: valid lines to the clean log, refused ones to quarantine."""
+    """Loads each line of each delivered file once: valid lines to the clean log, refused ones to quarantine.
+
+    A file's lines may arrive in several batches or be offered again.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -225,12 +229,15 @@ class FileIngest:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         if self.state.done(epoch_id):
             return
-        done = self.state.all("file_counts")
-        fresh = batch if done is None else batch.join(done.select("source_file"), "source_file", "left_anti")
+        taken = self.state.all("taken")
+        fresh = batch.dropDuplicates(["source_file", "seq"])
+        if taken is not None:
+            fresh = fresh.join(taken, ["source_file", "seq"], "left_anti")
         annotated = annotate_log(fresh)
         self.state.commit(
             epoch_id,
             {
+                "taken": annotated.select("source_file", "seq"),
                 "prepared_log": prepare_annotated(annotated),
                 "quarantine": annotated.where(F.col("reason").isNotNull()).select(*batch.columns, "reason"),
                 "file_counts": annotated.groupBy("source_file").agg(
@@ -241,12 +248,12 @@ class FileIngest:
         )
 
     def file_counts(self) -> DataFrame:
-        return self.state.all("file_counts")
+        return _sum_counts([self.state.all("file_counts")], ("source_file",), ("loaded_lines", "quarantined_lines"))
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per delivered file: lines loaded and lines quarantined, each file counted once."""
-    root = new_run_dir(spark, "ingest_stream")
+    root = run_dir or new_run_dir(spark, "ingest_stream")
     job = FileIngest(spark, root)
     run_stream(table_stream(spark, data_dir), job, f"{root}/_checkpoint")
     return job.file_counts()
@@ -273,7 +280,7 @@ def first_outcomes(tagged: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*GRAIN, "outcome").orderBy("seq"))
     return tagged.withColumn("_n", rank).where(
         ((F.col("outcome") == "ok") & (F.col("_n") <= OK_NEEDED)) | ((F.col("outcome") == "ko") & (F.col("_n") <= KO_LIMIT))
-    ).drop("_n")
+    ).where(F.col("_n") <= max(OK_NEEDED, KO_LIMIT)).drop("_n")
 
 
 def alerts_from_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -313,9 +320,9 @@ class StatusAlerts:
         return self.state.all("alerts")
 
 
-def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_alerts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each fact grain with the seq at which its counts first turned 'Actualizado'."""
-    root = new_run_dir(spark, "alert_stream")
+    root = run_dir or new_run_dir(spark, "alert_stream")
     job = StatusAlerts(spark, root)
     run_stream(table_stream(spark, data_dir), job, f"{root}/_checkpoint")
     return job.alerts()
@@ -324,47 +331,33 @@ def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- hourly arrivals -------------------------------------------------------------------------
 
 
-def hourly_arrivals(stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Streaming lines and valid lines per platform in hourly windows of receipt time."""
-    annotated = annotate_log(stream)
-    return (
-        annotated.withWatermark("received_at", lateness)
-        .groupBy(F.window("received_at", "1 hour").alias("w"), "platform_raw")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).cast("long").alias("valid_lines"))
-        .select(F.col("w.start").alias("window_start"), F.col("platform_raw").alias("platform"), "lines", "valid_lines")
-    )
+class HourlyArrivals:
+    """Counts each batch's lines per platform and hour of receipt; the result adds the batches up.
 
+    No line is ever too late: counts of an hour can come from any number of batches.
+    """
 
-class LatestPerKey:
-    """Stores each batch's updated rows; the result keeps each key's most recent row."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...]):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str):
         self.state = EpochState(spark, root)
-        self.keys = keys
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         if self.state.done(epoch_id):
             return
-        self.state.commit(epoch_id, {"updates": batch.withColumn("_batch", F.lit(epoch_id))})
+        counts = annotate_log(batch.withColumn("platform_raw", F.col("platform"))).groupBy(
+            F.date_trunc("hour", "received_at").alias("window_start"), F.col("platform_raw").alias("platform")
+        ).agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).cast("long").alias("valid_lines"))
+        self.state.commit(epoch_id, {"counts": counts})
 
-    def result(self) -> DataFrame:
-        updates = self.state.all("updates")
-        latest = updates.groupBy(*self.keys).agg(F.max("_batch").alias("_batch"))
-        return join_null_safe(updates, latest, (*self.keys, "_batch"), "left_semi").drop("_batch")
+    def arrivals(self) -> DataFrame:
+        return _sum_counts([self.state.all("counts")], ("window_start", "platform"), ("lines", "valid_lines"))
 
 
-def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_arrivals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Lines and valid lines per platform per receipt hour, from the streamed log."""
-    root = new_run_dir(spark, "hourly_stream")
-    stream = table_stream(spark, data_dir).withColumn("platform_raw", F.col("platform"))
-    job = LatestPerKey(spark, root, ("window_start", "platform"))
-    query = (
-        hourly_arrivals(stream).writeStream.outputMode("update").foreachBatch(job)
-        .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return job.result()
+    root = run_dir or new_run_dir(spark, "hourly_stream")
+    job = HourlyArrivals(spark, root)
+    run_stream(table_stream(spark, data_dir), job, f"{root}/_checkpoint")
+    return job.arrivals()
 
 
 # The final results of the streaming jobs stated as SQL over the whole table (DuckDB dialect).

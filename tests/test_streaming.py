@@ -46,7 +46,9 @@ def log_parts(spark, data_dir, parts):
     (ls.DailyPlatformCounts, "counts", ls.STREAM_DAILY_PLATFORM_COUNTS_SQL),
     (ls.StatusAlerts, "alerts", ls.STREAM_STATUS_ALERTS_SQL),
     (ls.StreamingStarLoad, "fact", FACT_BUILD_SQL),
-], ids=["dedup", "daily", "alerts", "star"])
+    (ls.FileIngest, "file_counts", ls.STREAM_FILE_INGEST_SQL),
+    (ls.HourlyArrivals, "arrivals", ls.STREAM_HOURLY_ARRIVALS_SQL),
+], ids=["dedup", "daily", "alerts", "star", "ingest", "hourly"])
 def test_stream_result_does_not_depend_on_batches_or_restarts(spark, small_dir, handler_cls, result, sql):
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
