@@ -71,8 +71,11 @@ def fit_ordinal(texts: pa.Array, grades: np.ndarray, n_grades: int, epochs: int
     A weight stays zero until its gradients add up to more than ``sparsity``.  Thresholds are kept
     ascending by learning the first one and the logarithms of the gaps.
     """
-    features, first = text_features(texts)
-    sizes = np.diff(first)
+    # Features are made slice by slice, so only their numbers are held for all texts at once.
+    parts = [text_features(part.column("text")) for part in slices(iter([pa.record_batch([texts], ["text"])]), "text")]
+    features = np.concatenate([part.astype(np.int32) for part, _ in parts] or [np.zeros(0, np.int32)])
+    sizes = np.concatenate([np.diff(first) for _, first in parts] or [np.zeros(0, np.int64)])
+    first = np.concatenate([[0], np.cumsum(sizes)])
     weights, pulled, squares = (np.zeros(1 << FEATURE_BITS) for _ in range(3))
     shape = np.zeros(n_grades - 1)
     shape_squares = np.full(n_grades - 1, 1e-8)
