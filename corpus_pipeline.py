@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.llm import decontamination, jobs, near_duplicates, packing, personal_data, quality
+from starhouse.llm.selection import select_ids
 from starhouse.sources.tables import read_table
 from starhouse.sources.workspace import new_run_dir, stage
 
@@ -22,13 +23,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     groups = near_duplicates.near_duplicate_groups(docs, new_run_dir(spark, "near-duplicates"))
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    dropped = stage(groups.where("not kept").select("doc_id"), new_run_dir(spark, "dropped"))
+    return select_ids(docs, dropped, keep=False)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
     leaks = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return select_ids(docs, stage(leaks.select("doc_id"), new_run_dir(spark, "leaks")), keep=False)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

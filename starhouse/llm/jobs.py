@@ -35,7 +35,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.OrdinalModel:
     """The quality model fitted on the rated documents of a data folder."""
     grades = quality.grades_from_labels(read_table(spark, data_dir, "labels"))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.train_quality_model(documents.join(grades, "doc_id"), n_grades=3)
+    return quality.train_quality_model(documents, grades, n_grades=3)
 
 
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:

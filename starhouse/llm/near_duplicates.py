@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.llm.components import component_roots
+from starhouse.llm.selection import select_ids
 from starhouse.llm.text_arrays import RunHashes, Words, mix, slices
 from starhouse.sources.workspace import stage
 
@@ -120,7 +121,7 @@ def _full_sets(documents: DataFrame, ids: DataFrame, words_per_shingle: int) ->
             packed = [elements[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "elements"])
 
-    return documents.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, elements binary")
+    return select_ids(documents.select("doc_id", "text"), ids).mapInArrow(sets, "doc_id long, elements binary")
 
 
 def _confirm(least_percent: int):
@@ -163,7 +164,7 @@ def near_duplicate_groups(documents: DataFrame, work_dir: str, words_per_shingle
 
     def confirmed(pairs: DataFrame, label: str) -> DataFrame:
         pairs = stage(pairs, f"{work_dir}/{label}-pairs")
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        ids = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{work_dir}/{label}-ids")
         sets = stage(_full_sets(documents, ids, words_per_shingle), f"{work_dir}/{label}-sets")
         both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("elements_b")), "b").join(
             sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("elements_a")), "a")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.text_arrays import RunHashes, Words, byte_values, slices
+from starhouse.llm.text_arrays import SLICE_BYTES, RunHashes, Words, byte_values, slices
 
 FEATURE_BITS = 18
 
@@ -72,7 +72,7 @@ def fit_ordinal(texts: pa.Array, grades: np.ndarray, n_grades: int, epochs: int
     ascending by learning the first one and the logarithms of the gaps.
     """
     # Features are made slice by slice, so only their numbers are held for all texts at once.
-    parts = [text_features(part.column("text")) for part in slices(iter([pa.record_batch([texts], ["text"])]), "text")]
+    parts = [text_features(part.column("text")) for part in slices(iter([pa.record_batch([texts], ["text"])]), "text", SLICE_BYTES // 8)]
     features = np.concatenate([part.astype(np.int32) for part, _ in parts] or [np.zeros(0, np.int32)])
     sizes = np.concatenate([np.diff(first) for _, first in parts] or [np.zeros(0, np.int64)])
     first = np.concatenate([[0], np.cumsum(sizes)])
@@ -114,14 +114,16 @@ def fit_ordinal(texts: pa.Array, grades: np.ndarray, n_grades: int, epochs: int
     return OrdinalModel(weights.astype(np.float32), thresholds())
 
 
-def train_quality_model(rated: DataFrame, n_grades: int, max_ratings: int = 8_000) -> OrdinalModel:
-    """Fit on rows of ``doc_id``, ``text`` and ``grade`` (0 to ``n_grades - 1``).
+def train_quality_model(documents: DataFrame, grades: DataFrame, n_grades: int, max_ratings: int = 8_000) -> OrdinalModel:
+    """Fit on ``documents`` (``doc_id``, ``text``) that have a row in ``grades`` (``doc_id``, ``grade`` from 0 to ``n_grades - 1``).
 
     At most ``max_ratings`` rated texts are used, those with the smallest hashed ids, so the sample
     is bounded and the same on every run.  Rows without a grade are left out.
     """
-    rated = rated.where(F.col("grade").isNotNull()).select("doc_id", "text", F.col("grade").cast("int"))
-    sample = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ratings).toArrow().combine_chunks()
+    graded = grades.where(F.col("grade").isNotNull()).select("doc_id", F.col("grade").cast("int"))
+    chosen = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ratings)
+    rated = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = rated.select("text", "grade").toArrow().sort_by([("grade", "ascending"), ("text", "ascending")]).combine_chunks()
     texts = sample["text"].combine_chunks() if sample.num_rows else pa.array([], pa.string())
     return fit_ordinal(texts, sample["grade"].to_numpy().astype(np.int64), n_grades)
 

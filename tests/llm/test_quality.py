@@ -11,7 +11,7 @@ def test_grades_are_told_apart_on_held_out_rows(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     rated = read_table(spark, data_dir, "documents").join(
         quality.grades_from_labels(read_table(spark, data_dir, "labels")), "doc_id").select("doc_id", "text", "grade")
-    model = quality.train_quality_model(rated.where("doc_id % 4 > 0"), 3)
+    model = quality.train_quality_model(rated.drop("grade"), rated.where("doc_id % 4 > 0").drop("text"), 3)
     rows = quality.score_quality(rated.where("doc_id % 4 = 0"), model).join(rated.drop("text"), "doc_id").collect()
     kept = np.array([r.top_probability >= 0.5 for r in rows])
     grades = np.array([r.grade for r in rows])
@@ -32,7 +32,7 @@ def test_thresholds_ascend_and_probabilities_fall():
 
 def test_empty_tables_and_missing_ratings(spark):
     rated = spark.createDataFrame([(1, "a", None)], "doc_id long, text string, grade int")
-    model = quality.train_quality_model(rated, 3)
+    model = quality.train_quality_model(rated.drop("grade"), rated.drop("text"), 3)
     documents = spark.createDataFrame([(1, None, 0.5), (2, "", 0.5)], "doc_id long, text string, expected_grade double")
     assert {r.doc_id for r in quality.score_quality(documents, model).collect()} == {1, 2}
     assert quality.score_quality(documents.limit(0), model).count() == 0
