@@ -45,7 +45,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     np.add.at(inside, np.maximum(offsets[1:-1] - size + 1, 0), 1)
     np.add.at(inside, offsets[1:-1], -1)
     places = np.unique(place[starts[np.cumsum(inside)[: len(starts)] == 0]]).astype(np.int64)
-    return places, hashes[places]
+    # Smallest hashes crowd near zero; mixed again, they spread evenly over the ranges.
+    return places, mix(hashes[places])
 
 
 def _shared(hashes: np.ndarray, ranges, answers: list[bytes] | None) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from starhouse.llm.slices import (SENT, SENT_SCHEMA, SlicedCorpus, each_slice, found_earlier, found_elsewhere, range_starts,
                                   receive, send)
-from starhouse.llm.text_arrays import SLICE_BYTES, RunHashes, Words
+from starhouse.llm.text_arrays import SLICE_BYTES, RunHashes, Words, mix
 from starhouse.sources.workspace import stage
 
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())])
@@ -42,7 +42,8 @@ class _Level:
         runs = RunHashes(self.words.hashes())
         self.starts = np.flatnonzero(self.words.inside(size))
         self.windows = runs.windows(size)[self.starts]
-        self.halves = smallest_within(runs.windows(half), size - half + 1)[self.starts]
+        # Smallest hashes crowd near zero; mixed again, they spread evenly over the ranges.
+        self.halves = mix(smallest_within(runs.windows(half), size - half + 1)[self.starts])
 
     def candidates(self, corpus_ranges, answers: list[bytes] | None) -> np.ndarray:
         """Full windows whose half-length window another slice has too."""
