@@ -65,6 +65,11 @@ def date_parts(day: Column | str) -> dict[str, Column]:
     return {"day": F.dayofmonth(day), "month": F.month(day), "year": F.year(day), "quarter": F.quarter(day)}
 
 
+def utc_day(time: Column | str) -> Column:
+    """Calendar day of a point in time in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))
+
+
 def is_success(flag: Column | str) -> Column:
     """True only for the flag value 1 (null and other values are not successes)."""
     return F.coalesce(_col(flag) == 1, F.lit(False))

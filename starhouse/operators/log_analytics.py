@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.log_fields import is_failure, is_success, missing_to_null
+from starhouse.functions.log_fields import is_failure, is_success, missing_to_null, utc_day
 from starhouse.operators.dimensions import first_seen, join_null_safe, not_wholly_null
 from starhouse.operators.validation import annotate_log
 from starhouse.schema import DIMENSIONS, DimensionSpec, Star
@@ -139,7 +139,7 @@ def locality_spelling_variants(log: DataFrame) -> DataFrame:
 
 def late_lines(prepared_with_arrival: DataFrame, max_lag_days: int = 7) -> DataFrame:
     """Valid lines received more than ``max_lag_days`` after their event day: seq, event_day, lag_days."""
-    lag = F.datediff(F.to_date("received_at"), F.col("event_day"))
+    lag = F.datediff(utc_day("received_at"), F.col("event_day"))
     return (
         prepared_with_arrival.where(F.col("event_day").isNotNull())
         .select("seq", "event_day", lag.cast("int").alias("lag_days"))
@@ -155,20 +155,110 @@ def duplicate_lines(log: DataFrame) -> DataFrame:
 
 def source_file_summary(log: DataFrame) -> DataFrame:
     """Per source file: lines, invalid and repeated lines, seq range and arrival window."""
-    annotated = annotate_log(log).select("seq", "source_file", "received_at", F.col("reason").isNotNull().alias("_bad"))
-    repeats = duplicate_lines(log).select("seq", F.lit(True).alias("_repeat"))
-    flagged = annotated.join(repeats, "seq", "left")
-    return flagged.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("_bad").cast("long").alias("invalid_lines"),
-        F.count_if(F.coalesce(F.col("_repeat"), F.lit(False))).cast("long").alias("repeated_lines"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
+    # Equal lines are valid or not alike, so one row per distinct line with its copies is enough.
+    distinct = log.groupBy(*LINE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_copies"), F.min("seq").alias("_first"), F.max("seq").alias("_last")
+    )
+    refused = F.when(F.col("reason").isNotNull(), F.col("_copies")).otherwise(0)
+    return annotate_log(distinct).groupBy("source_file").agg(
+        F.sum("_copies").alias("lines"),
+        F.sum(refused).alias("invalid_lines"),
+        F.sum(F.col("_copies") - 1).alias("repeated_lines"),
+        F.min("_first").alias("first_seq"),
+        F.max("_last").alias("last_seq"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
 
 
+def quarantine_summary(log: DataFrame) -> DataFrame:
+    """Per source file and reason: refused lines, all lines of the file and the refused share."""
+    counts = annotate_log(log).groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("refused_lines"))
+    file_lines = F.sum("refused_lines").over(Window.partitionBy("source_file"))
+    return counts.withColumn("file_lines", file_lines).where(F.col("reason").isNotNull()).withColumn(
+        "refused_share", F.col("refused_lines") / F.col("file_lines")
+    )
+
+
+def fact_history_by_year(prepared: DataFrame) -> DataFrame:
+    """Successes, failures and attempts at the fact grain with the calendar year, failure-only groups kept."""
+    grain = ("year", "quarter", "city", "province", "platform", "device")
+    return (
+        prepared.dropna(subset=list(grain))
+        .groupBy(*grain)
+        .agg(*success_counts())
+        .withColumn("total_attempts", F.col("successes") + F.col("failures"))
+        .where("total_attempts > 0")
+    )
+
+
+def system_changes(prepared: DataFrame) -> DataFrame:
+    """Days on which a device type's most reported system differs from that of its previous day in the log.
+
+    Ties within a day go to the system reported first.  A device's earliest day is listed too, without a
+    previous system; ``first_os`` is the system of the device's first line.
+    """
+    counts = prepared.where(F.col("device").isNotNull()).groupBy("device", "event_day", "os").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("seq").alias("_first")
+    )
+    firsts = counts.groupBy("device").agg(F.min_by("os", "_first").alias("first_os"))
+    leading = F.max_by(F.struct("os", "lines"), F.struct("lines", -F.col("_first")))
+    days = counts.dropna(subset=["event_day", "os"]).groupBy("device", "event_day").agg(leading.alias("_system"))
+    previous = F.lag("os").over(Window.partitionBy("device").orderBy("event_day"))
+    changes = days.select("device", "event_day", "_system.*").withColumn("previous_os", previous).where(
+        ~F.col("os").eqNullSafe(F.col("previous_os"))
+    )
+    return changes.join(firsts, "device").select("device", "event_day", "previous_os", "os", "lines", "first_os")
+
+
+def arrival_completeness(prepared_with_arrival: DataFrame) -> DataFrame:
+    """Per month of attempts and month of arrival: lines, lines so far and their share of the month's lines."""
+    months = (
+        prepared_with_arrival.where(F.col("event_day").isNotNull())
+        .groupBy(
+            F.trunc("event_day", "month").alias("event_month"),
+            F.trunc(utc_day("received_at"), "month").alias("arrival_month"),
+        )
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    month = Window.partitionBy("event_month")
+    return months.withColumn("lines_so_far", F.sum("lines").over(month.orderBy("arrival_month"))).withColumn(
+        "share_so_far", F.col("lines_so_far") / F.sum("lines").over(month)
+    )
+
+
+def locality_mapping(log: DataFrame) -> DataFrame:
+    """City and province that every locality spelling means, with its lines.
+
+    Spellings that differ by case or white space mean one place, written as its most frequent tidied text.  A
+    city alone means the only place with that city; what names no place, or several, gets nulls.
+    """
+    blanks = "[ \\t\\r\\n]"
+    commas = F.regexp_replace("locality", f"{blanks}*,{blanks}*", ", ")
+    spellings = (
+        log.select(missing_to_null("locality").alias("locality"), "seq")
+        .where(F.col("locality").isNotNull())
+        .groupBy("locality")
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("seq").alias("_first"))
+        .withColumn("_tidy", F.trim(F.regexp_replace(commas, f"{blanks}+", " ")))
+        .withColumn("_name", F.lower("_tidy"))
+    )
+    texts = spellings.where(F.col("_tidy").rlike("^[^,]+, [^,]+$")).groupBy("_name", "_tidy").agg(
+        F.sum("lines").alias("_lines"), F.min("_first").alias("_first")
+    )
+    usual = F.split(F.max_by("_tidy", F.struct("_lines", -F.col("_first"))), ", ")
+    places = texts.groupBy("_name").agg(usual.alias("_sides")).select(
+        "_name", F.col("_sides")[0].alias("city"), F.col("_sides")[1].alias("province")
+    )
+    lone_cities = (
+        places.groupBy(F.lower("city").alias("_name"))
+        .agg(F.first("city").alias("city"), F.first("province").alias("province"), F.count(F.lit(1)).alias("_places"))
+        .where("_places = 1")
+        .drop("_places")
+    )
+    return spellings.join(places.unionByName(lone_cities), "_name", "left").select("locality", "city", "province", "lines")
+
+
 def _member_keys(prepared: DataFrame, spec: DimensionSpec) -> DataFrame:
     return prepared.where(not_wholly_null(spec.natural_key)).select(*spec.natural_key)
 

@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.stat import Summarizer
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from starhouse.functions.log_fields import is_failure, is_success
 
 # Attributes a connection attempt is described by, for the success model.
 CATEGORICAL_FEATURES = ("platform", "device", "os", "city", "province", "month", "quarter")
+HASHED_FEATURES = 1 << 16
 
 
 def success_model_rows(prepared: DataFrame) -> DataFrame:
@@ -32,19 +33,14 @@ def failure_predictor(prepared: DataFrame, cutoff: str = "2025-01-01", score_unt
                       reg_param: float = 0.01) -> DataFrame:
     """Train on attempts before ``cutoff``; score attempts from ``cutoff`` to ``score_until``: seq, p_success.
 
-    A logistic regression over one-hot encoded platform, device, system, place
-    and season.  Categories unseen in training fall into a shared bucket.
+    A logistic regression over platform, device, system, place and season, hashed
+    to a fixed width so that the model does not grow with the number of places.
     """
     rows = success_model_rows(prepared)
     train = rows.where(F.col("event_day") < F.lit(cutoff).cast("date"))
     scored = rows.where((F.col("event_day") >= F.lit(cutoff).cast("date")) & (F.col("event_day") < F.lit(score_until).cast("date")))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL_FEATURES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL_FEATURES],
-                            outputCols=[f"{c}_oh" for c in CATEGORICAL_FEATURES], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL_FEATURES], outputCol="features")
-    model = Pipeline(
-        stages=[*indexers, encoder, assembler, LogisticRegression(regParam=reg_param, maxIter=50)]
-    ).fit(train)
+    hasher = FeatureHasher(inputCols=list(CATEGORICAL_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    model = Pipeline(stages=[hasher, LogisticRegression(regParam=reg_param, maxIter=50)]).fit(train)
     return model.transform(scored).select("seq", vector_to_array("probability")[1].alias("p_success"))
 
 

@@ -75,21 +75,13 @@ def invalid_rows(log: DataFrame) -> DataFrame:
     return annotate_log(log).where(F.col("reason").isNotNull()).select("seq", "reason")
 
 
-def quarantine_rows(log: DataFrame) -> DataFrame:
-    """Refused lines with all their original columns and the reason, for a quarantine table."""
-    cols = [c for c in log.columns]
-    original = log.select(*cols, F.struct(*[F.col(c) for c in cols]).alias("_orig"))
-    annotated = annotate_log(original)
-    return annotated.where(F.col("reason").isNotNull()).select("_orig.*", "reason")
-
-
-def prepare_annotated(annotated: DataFrame) -> DataFrame:
-    """Prepared rows from the output of :func:`annotate_log` (valid lines only)."""
+def prepare_annotated(annotated: DataFrame, *extra: str) -> DataFrame:
+    """Prepared rows from the output of :func:`annotate_log` (valid lines only), with ``extra`` log columns."""
     parts = date_parts("event_day")
     return (
         annotated.where(F.col("reason").isNull())
         .withColumns(parts)
-        .select(*PREPARED_COLUMNS)
+        .select(*PREPARED_COLUMNS, *extra)
     )
 
 

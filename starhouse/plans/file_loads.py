@@ -68,9 +68,7 @@ def load_files(
         annotated = annotate_log(chunk_log)
         pending = store.begin()
         pending.write("quarantine", annotated.where(F.col("reason").isNotNull()).select(*log.columns, "reason"))
-        prepared = pending.write(
-            "prepared_log", prepare_annotated(annotated).join(annotated.select("seq", "source_file"), "seq")
-        )
+        prepared = pending.write("prepared_log", prepare_annotated(annotated, "source_file"))
         grown = Star(
             location=pending.write("dim_location", load_dimension(star.location, prepared, LOCATION)),
             platform=pending.write("dim_platform", load_dimension(star.platform, prepared, PLATFORM)),

@@ -73,7 +73,8 @@ def run_load(
     fact = pending.write("fact_usage", upsert_fact(grown, batch))
     recon = pending.write("reconciliation", reconcile(prepared, batch))
     if export:
-        pending.write_csv("fact_export", batch.select(*EXPORT_COLUMNS).orderBy(*EXPORT_ORDER).coalesce(1))
+        # Sorted parts, each with a header line; read in name order they give the export's row order.
+        pending.write_csv("fact_export", batch.select(*EXPORT_COLUMNS).orderBy(*EXPORT_ORDER))
     version = pending.commit(label)
     return CommittedLoad(store, version, grown.replace(fact=fact), batch, recon, pending.read("quarantine"))
 
@@ -124,6 +125,11 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, load.store.paths()["fact_export"])
 
 
+def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success and failure totals of the log against the fact batch, as written next to the loaded star."""
+    return initial_load(spark, data_dir).reconciliation
+
+
 def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log as one batch into the stored star; every fact row with the members it references."""
     store = StarStore(spark, new_run_dir(spark, "star"))
@@ -172,6 +178,14 @@ SELECT platform, CAST(sum(successes + failures) AS BIGINT) AS total_attempts,
        CAST(rank() OVER (ORDER BY sum(successes + failures) DESC) AS BIGINT) AS rank
 FROM loaded GROUP BY platform ORDER BY rank, platform LIMIT 5"""
 
+RECONCILE_TOTALS_SQL = _WITH + _FACT_GROUPS_SQL + """,
+src AS (SELECT count_if(coalesce(success = 1, false)) AS successes, count_if(coalesce(success = 0, false)) AS failures FROM prepared),
+fct AS (SELECT coalesce(sum(successes), 0) AS successes, coalesce(sum(failures), 0) AS failures FROM fact)
+SELECT 'successes' AS measure, src.successes AS source_total, fct.successes AS fact_total,
+       src.successes - fct.successes AS difference FROM src, fct
+UNION ALL
+SELECT 'failures', src.failures, fct.failures, src.failures - fct.failures FROM src, fct"""
+
 CSV_EXPORT_SQL = _FIRST_LOAD_SQL + """
 SELECT device, city, province, quarter, platform, successes, failures, date_id, location_id, platform_id, device_id
 FROM loaded"""

@@ -14,7 +14,6 @@ from starhouse.operators import log_analytics as la
 from starhouse.operators.dimensions import cell_difference, row_difference
 from starhouse.operators.facts import fact_build as build_fact
 from starhouse.operators.facts import lookup_keys
-from starhouse.operators.quality import reconcile
 from starhouse.operators.validation import ANNOTATED_LOG_SQL, annotate_log, invalid_rows, prepare_annotated
 from starhouse.sources.store import StarStore
 from starhouse.sources.tables import read_log, read_star
@@ -23,13 +22,9 @@ from starhouse.sources.workspace import new_run_dir
 WITH = "WITH " + ANNOTATED_LOG_SQL
 
 
-def prepared_log(spark: SparkSession, data_dir: str, keep_arrival: bool = False) -> DataFrame:
-    annotated = annotate_log(read_log(spark, data_dir))
-    prepared = prepare_annotated(annotated)
-    if keep_arrival:
-        arrival = annotated.where(F.col("reason").isNull()).select("seq", "received_at")
-        return prepared.join(arrival, "seq")
-    return prepared
+def prepared_log(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    """Valid log lines as typed fields, with ``extra`` columns of the log."""
+    return prepare_annotated(annotate_log(read_log(spark, data_dir)), *extra)
 
 
 def log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,24 +75,6 @@ def fact_build_keep_failure_only(spark: SparkSession, data_dir: str) -> DataFram
 FACT_BUILD_KEEP_FAILURE_ONLY_SQL = WITH + _FACT_GROUPS_SQL + "\nSELECT * FROM groups WHERE successes + failures >= 1"
 
 
-def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Success and failure totals of the log against the fact batch, written next to the loaded star."""
-    prepared = prepared_log(spark, data_dir)
-    result = reconcile(prepared, build_fact(prepared))
-    store = StarStore(spark, new_run_dir(spark, "reconciliation"))
-    store.commit({"reconciliation": result}, label="reconciliation")
-    return store.read("reconciliation")
-
-
-RECONCILE_TOTALS_SQL = WITH + _FACT_GROUPS_SQL + """,
-src AS (SELECT count_if(coalesce(success = 1, false)) AS successes, count_if(coalesce(success = 0, false)) AS failures FROM prepared),
-fct AS (SELECT coalesce(sum(successes), 0) AS successes, coalesce(sum(failures), 0) AS failures FROM fact)
-SELECT 'successes' AS measure, src.successes AS source_total, fct.successes AS fact_total,
-       src.successes - fct.successes AS difference FROM src, fct
-UNION ALL
-SELECT 'failures', src.failures, fct.failures, src.failures - fct.failures FROM src, fct"""
-
-
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's fact batch with surrogate ids from the stored dimensions (null when none matches)."""
     batch = build_fact(prepared_log(spark, data_dir))
@@ -240,7 +217,7 @@ SELECT seq, first_seq FROM (
 
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid lines received more than a week after their event day."""
-    return la.late_lines(prepared_log(spark, data_dir, keep_arrival=True))
+    return la.late_lines(prepared_log(spark, data_dir, "received_at"))
 
 
 LATE_LINES_SQL = WITH + """
@@ -328,6 +305,84 @@ SELECT source_file, count(*) AS lines, count_if(reason IS NOT NULL) AS invalid_l
 FROM annotated GROUP BY source_file"""
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused lines per source file and reason, with their share of the file."""
+    return la.quarantine_summary(read_log(spark, data_dir))
+
+
+QUARANTINE_SUMMARY_SQL = WITH + """,
+files AS (SELECT source_file, count(*) AS file_lines FROM connection_log GROUP BY source_file)
+SELECT source_file, reason, count(*) AS refused_lines, file_lines, count(*) / file_lines AS refused_share
+FROM annotated JOIN files USING (source_file) WHERE reason IS NOT NULL GROUP BY source_file, reason, file_lines"""
+
+
+def fact_history_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts at the fact grain with the calendar year that the stored fact lacks."""
+    return la.fact_history_by_year(prepared_log(spark, data_dir))
+
+
+FACT_HISTORY_BY_YEAR_SQL = WITH + """
+SELECT year, quarter, city, province, platform, device, count_if(coalesce(success = 1, false)) AS successes,
+       count_if(coalesce(success = 0, false)) AS failures, count(*) AS total_attempts
+FROM prepared
+WHERE success IN (0, 1) AND year IS NOT NULL AND city IS NOT NULL AND province IS NOT NULL
+  AND platform IS NOT NULL AND device IS NOT NULL
+GROUP BY year, quarter, city, province, platform, device"""
+
+
+def device_system_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which the system that a device type mostly reports changed."""
+    return la.system_changes(prepared_log(spark, data_dir))
+
+
+DEVICE_SYSTEM_CHANGES_SQL = WITH + """,
+counts AS (SELECT device, event_day, os, count(*) AS lines, min(seq) AS first_seq FROM prepared
+           WHERE device IS NOT NULL AND event_day IS NOT NULL AND os IS NOT NULL GROUP BY device, event_day, os),
+days AS (SELECT * FROM counts
+         QUALIFY row_number() OVER (PARTITION BY device, event_day ORDER BY lines DESC, first_seq) = 1),
+steps AS (SELECT *, lag(os) OVER (PARTITION BY device ORDER BY event_day) AS previous_os FROM days),
+firsts AS (SELECT device, os AS first_os FROM prepared WHERE device IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY device ORDER BY seq) = 1)
+SELECT device, event_day, previous_os, os, lines, first_os FROM steps JOIN firsts USING (device)
+WHERE previous_os IS DISTINCT FROM os"""
+
+
+def arrival_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's attempts were after each further month of deliveries."""
+    return la.arrival_completeness(prepared_log(spark, data_dir, "received_at"))
+
+
+ARRIVAL_COMPLETENESS_SQL = WITH + """,
+months AS (SELECT CAST(date_trunc('month', event_day) AS DATE) AS event_month,
+                  CAST(date_trunc('month', timezone('UTC', received_at)) AS DATE) AS arrival_month, count(*) AS lines
+           FROM prepared WHERE event_day IS NOT NULL GROUP BY ALL)
+SELECT event_month, arrival_month, lines, sum(lines) OVER (PARTITION BY event_month ORDER BY arrival_month) AS lines_so_far,
+       sum(lines) OVER (PARTITION BY event_month ORDER BY arrival_month) / sum(lines) OVER (PARTITION BY event_month)
+         AS share_so_far
+FROM months"""
+
+
+def locality_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City and province that each locality spelling means, written as a table for later loads."""
+    store = StarStore(spark, new_run_dir(spark, "locality-mapping"))
+    store.commit({"locality_mapping": la.locality_mapping(read_log(spark, data_dir))}, label="locality mapping")
+    return store.read("locality_mapping")
+
+
+LOCALITY_MAPPING_SQL = WITH + r""",
+texts AS (SELECT loc, seq, trim(regexp_replace(regexp_replace(loc, '[ \t\r\n]*,[ \t\r\n]*', ', ', 'g'),
+                                               '[ \t\r\n]+', ' ', 'g'), ' ') AS tidy
+          FROM annotated WHERE loc IS NOT NULL),
+sides AS (SELECT tidy, count(*) AS lines, min(seq) AS first_seq FROM texts
+          WHERE regexp_full_match(tidy, '[^,]+, [^,]+') GROUP BY tidy),
+places AS (SELECT lower(tidy) AS name, split_part(tidy, ', ', 1) AS city, split_part(tidy, ', ', 2) AS province
+           FROM sides QUALIFY row_number() OVER (PARTITION BY lower(tidy) ORDER BY lines DESC, first_seq) = 1),
+names AS (SELECT * FROM places UNION ALL
+          SELECT lower(city), any_value(city), any_value(province) FROM places GROUP BY lower(city) HAVING count(*) = 1)
+SELECT loc AS locality, any_value(city) AS city, any_value(province) AS province, count(*) AS lines
+FROM texts LEFT JOIN names ON lower(tidy) = name GROUP BY loc"""
+
+
 def fact_vs_log_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grains where the stored fact, read through its dimensions, disagrees with the log's fact."""
     return la.fact_drift(read_star(spark, data_dir), build_fact(prepared_log(spark, data_dir)))

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from starhouse.functions.log_fields import missing_to_null
 from starhouse.operators.keys import with_positions
-from starhouse.schema import EXPORT_ORDER
 
 EXPORT_COLUMNS = (
     "device", "city", "province", "quarter", "platform",
@@ -36,18 +35,6 @@ CSV_OPTIONS = {
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def export_csv(batch: DataFrame, path: str) -> None:
-    """Write the keyed aggregate as one CSV file with a header, in export column and row order."""
-    (
-        batch.select(*EXPORT_COLUMNS)
-        .orderBy(*EXPORT_ORDER)
-        .coalesce(1)
-        .write.mode("errorifexists")
-        .options(**CSV_OPTIONS)
-        .csv(path)
-    )
-
-
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported aggregate back, binding by header with the export types."""
     schema = T.StructType(

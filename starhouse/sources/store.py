@@ -140,7 +140,3 @@ class PendingVersion:
         """Make every written table visible at once by appending the version to the commit log."""
         self.store._record([(self.version, name, path, label) for name, path in self.written.items()])
         return self.version
-
-
-def star_tables(star: Star) -> dict[str, DataFrame]:
-    return dict(star.tables())

@@ -1,3 +1,6 @@
+import csv
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +8,7 @@ from starhouse.plans import dimension_jobs as dj
 from starhouse.plans import loading
 from starhouse.plans.log_reports import WITH
 from starhouse.operators.dimensions import RepeatedKeyError
+from starhouse.sources.csv_files import EXPORT_COLUMNS
 from tests.helpers import assert_matches_sql, duck, rows_of
 
 CASES = [
@@ -13,6 +17,7 @@ CASES = [
     ("log_connection_status", loading.log_connection_status, loading.LOG_CONNECTION_STATUS_SQL),
     ("log_top_platforms", loading.log_top_platforms, loading.LOG_TOP_PLATFORMS_SQL),
     ("csv_export", loading.csv_export, loading.CSV_EXPORT_SQL),
+    ("reconcile_totals", loading.reconcile_totals, loading.RECONCILE_TOTALS_SQL),
 ]
 
 
@@ -28,6 +33,18 @@ def test_ranking_is_listed_by_rank(spark, small_dir):
     assert ranks == sorted(ranks)
 
 
+def test_export_parts_have_a_header_and_follow_the_export_order(spark, odd_dir):
+    folder = loading.initial_load(spark, odd_dir).store.paths()["fact_export"].removeprefix("file:")
+    rows = []
+    for path in sorted(glob.glob(f"{folder}/part-*.csv")):
+        with open(path, encoding="utf-8", newline="") as file:
+            header, *lines = csv.reader(file)
+        assert tuple(header) == EXPORT_COLUMNS
+        rows += lines
+    keys = [tuple(int(v) if name == "quarter" else v.encode() for name, v in zip(EXPORT_COLUMNS[:5], row)) for row in rows]
+    assert keys and keys == sorted(keys)
+
+
 # Members each dimension load must add: natural key and first-line attributes.
 ADDED_SQL = {
     "dim_location": WITH + """

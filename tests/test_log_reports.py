@@ -8,7 +8,6 @@ CASES = [
     ("prepare_log", lr.prepare_log, lr.PREPARE_LOG_SQL),
     ("fact_build", lr.fact_build, lr.FACT_BUILD_SQL),
     ("fact_build_keep_failure_only", lr.fact_build_keep_failure_only, lr.FACT_BUILD_KEEP_FAILURE_ONLY_SQL),
-    ("reconcile_totals", lr.reconcile_totals, lr.RECONCILE_TOTALS_SQL),
     ("fact_key_lookup", lr.fact_key_lookup, lr.FACT_KEY_LOOKUP_SQL),
     ("first_load_member_ids", lr.first_load_member_ids, lr.FIRST_LOAD_MEMBER_IDS_SQL),
     ("device_first_os", lr.device_first_os, lr.DEVICE_FIRST_OS_SQL),
@@ -26,6 +25,11 @@ CASES = [
     ("failure_rate_anomalies", lr.failure_rate_anomalies, lr.FAILURE_RATE_ANOMALIES_SQL),
     ("source_file_summary", lr.source_file_summary, lr.SOURCE_FILE_SUMMARY_SQL),
     ("fact_vs_log_drift", lr.fact_vs_log_drift, lr.FACT_VS_LOG_DRIFT_SQL),
+    ("quarantine_summary", lr.quarantine_summary, lr.QUARANTINE_SUMMARY_SQL),
+    ("fact_history_by_year", lr.fact_history_by_year, lr.FACT_HISTORY_BY_YEAR_SQL),
+    ("device_system_changes", lr.device_system_changes, lr.DEVICE_SYSTEM_CHANGES_SQL),
+    ("arrival_completeness", lr.arrival_completeness, lr.ARRIVAL_COMPLETENESS_SQL),
+    ("locality_mapping", lr.locality_mapping, lr.LOCALITY_MAPPING_SQL),
 ]
 
 
