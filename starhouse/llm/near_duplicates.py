@@ -176,15 +176,21 @@ def near_duplicate_groups(documents: DataFrame, work_dir: str, words_per_shingle
     led = led.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
     links = confirmed(led.where(_may_be_similar("sketch_a", "sketch_b", least_percent)).select("a", "b"), "led")
 
-    roots = component_roots(links).withColumnRenamed("node", "doc_id")
-    placed = banded.select("band", "doc_id").join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    roots = component_roots(links)
+    placed = banded.select("band", "doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
     placed = stage(placed.join(split, "band", "left_semi").join(sketch, "doc_id"), f"{work_dir}/split")
-    one, other = placed.select("doc_id", "band", "root", "sketch").toDF("a", "band", "root_a", "sketch_a"), placed.select("doc_id", "band", "root", "sketch").toDF("b", "band", "root_b", "sketch_b")
+    sides = placed.select("doc_id", "band", "root", "sketch")
+    one, other = sides.toDF("a", "band", "root_a", "sketch_a"), sides.toDF("b", "band", "root_b", "sketch_b")
     rest = one.join(other, (one.band == other.band) & (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
                     & _may_be_similar("sketch_a", "sketch_b", least_percent))
-    links = links.unionByName(confirmed(rest.select("a", "b").distinct(), "rest"))
-    groups = component_roots(links).select(F.col("node").alias("class_id"), "root")
+    bridges = confirmed(rest.select("a", "b").distinct(), "rest")
+    for end in "ab":
+        bridges = bridges.join(roots.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    # Groups found first stand for their documents, so only groups that a later link joins are searched again.
+    merged = component_roots(bridges)
+    groups = roots.join(merged.toDF("root", "merged"), "root", "left").select(
+        F.col("node").alias("class_id"), F.coalesce("merged", "root").alias("root")).unionByName(merged.toDF("class_id", "root"))
     component = F.coalesce("root", "class_id")
     return members.join(groups, "class_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
