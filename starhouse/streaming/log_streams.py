@@ -166,7 +166,7 @@ class DailyPlatformCounts:
         return self.state.all("late_rows")
 
 
-def _daily(spark: SparkSession, data_dir: str) -> DailyPlatformCounts:
+def _daily(spark: SparkSession, data_dir: str, run_dir: str | None) -> DailyPlatformCounts:
     root = run_dir or new_run_dir(spark, "daily_stream")
     job = DailyPlatformCounts(spark, root)
     run_stream(table_stream(spark, data_dir), job, f"{root}/_checkpoint")
@@ -175,12 +175,12 @@ def _daily(spark: SparkSession, data_dir: str) -> DailyPlatformCounts:
 
 def stream_daily_platform_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streaming daily counts per platform, dropping lines whose day was already closed."""
-    return _daily(spark, data_dir).counts()
+    return _daily(spark, data_dir, run_dir).counts()
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Lines the streaming daily counts dropped, with the horizon that closed their day."""
-    return _daily(spark, data_dir).late_rows()
+    return _daily(spark, data_dir, run_dir).late_rows()
 
 
 # -- distinct lines --------------------------------------------------------------------------
