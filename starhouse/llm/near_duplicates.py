@@ -21,8 +21,8 @@ from starhouse.sources.workspace import stage
 
 POSITIONS = 256
 BANDS, BAND_ROWS = 42, 6
-# Documents of each band that all others in it are compared with first.
-LEADERS = 4
+# Each document is first compared with this many leaders, those of most of its bands.
+FIRST_PARTNERS = 8
 
 
 def shingle_sets(texts: pa.Array, words_per_shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,16 +83,18 @@ def sketches(signature: np.ndarray) -> np.ndarray:
     return (bits << np.arange(0, 64, 2, dtype=np.uint64)).sum(axis=2, dtype=np.uint64)
 
 
-def _may_be_similar(one: str, other: str, least_percent: int) -> Column:
-    """Whether sketches differ in few enough positions for the similarity asked for.
+def _may_be_similar(least_percent: int) -> Column:
+    """Whether documents a and b have set sizes and sketches that allow for the similarity asked for.
 
+    The smaller set has at least that share of the larger one's size.
     Two values differ in their two bits with probability 3/4 (1 - similarity); the limit lies six standard
     deviations above what that gives at the least similarity.
     """
     share = 0.75 * (1 - least_percent / 100)
     limit = POSITIONS * share + 6 * (POSITIONS * share * (1 - share)) ** 0.5
-    words = [f"{one}[{i}] ^ {other}[{i}]" for i in range(POSITIONS // 32)]
-    return F.expr(" + ".join(f"bit_count((({w}) | shiftright({w}, 1)) & 6148914691236517205L)" for w in words)) <= int(limit)
+    words = [f"sketch_a[{i}] ^ sketch_b[{i}]" for i in range(POSITIONS // 32)]
+    differing = F.expr(" + ".join(f"bit_count((({w}) | shiftright({w}, 1)) & 6148914691236517205L)" for w in words))
+    return (100 * F.least("size_a", "size_b") >= least_percent * F.greatest("size_a", "size_b")) & (differing <= int(limit))
 
 
 def _signatures(documents: DataFrame, words_per_shingle: int) -> DataFrame:
@@ -146,9 +148,10 @@ def near_duplicate_groups(documents: DataFrame, work_dir: str, words_per_shingle
     (whether the document is that smallest one).  Documents without words (null and empty texts too) link with
     nothing.  Other columns are ignored.
 
-    Documents with equal sets stand for each other.  In each band, a few leaders are compared with all others
-    first, which joins nearly all of a large group; then pairs that are still in different groups are compared.
-    Sketches rule out dissimilar pairs before their full sets are read.
+    Documents with equal sets stand for each other.  Each band key has a leader, the same one in most bands of a
+    large group.  Comparing documents with a few leaders first joins nearly all of such a group; then all pairs
+    that share a band and are still in different groups are compared.  Set sizes and sketches rule out dissimilar
+    pairs before their full sets are read.
     """
     signed = stage(_signatures(documents, words_per_shingle), f"{work_dir}/signatures")
     same = ["n_shingles", "sum1", "sum2"]
@@ -157,10 +160,10 @@ def near_duplicate_groups(documents: DataFrame, work_dir: str, words_per_shingle
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), f"{work_dir}/members")
     firsts = members.where("doc_id = class_id and n_shingles > 0").select("doc_id")
     banded = signed.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
-    leaders = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(LEADERS)]
-    shared = banded.groupBy("band").agg(F.array_distinct(F.array(*leaders)).alias("leaders"), F.count("*").alias("n")).where("n > 1")
+    shared = banded.groupBy("band").agg(
+        F.min_by("doc_id", F.xxhash64("doc_id")).alias("leader"), F.count("*").alias("n")).where("n > 1")
     banded = stage(banded.join(shared.drop("n"), "band"), f"{work_dir}/shared")
-    sketch = signed.select("doc_id", "sketch")
+    sketch = signed.select("doc_id", F.col("n_shingles").alias("size"), "sketch")
 
     def confirmed(pairs: DataFrame, label: str) -> DataFrame:
         pairs = stage(pairs, f"{work_dir}/{label}-pairs")
@@ -171,20 +174,23 @@ def near_duplicate_groups(documents: DataFrame, work_dir: str, words_per_shingle
         return stage(both.select("a", "b", "elements_a", "elements_b").mapInArrow(_confirm(least_percent), "a long, b long"),
                      f"{work_dir}/{label}-links")
 
-    led = banded.select(F.explode("leaders").alias("leader"), "doc_id").where("leader != doc_id").select(
+    # At most one leader per band, so these lists are short.
+    followed = banded.where("leader != doc_id").groupBy("doc_id", "leader").agg(F.count("*").alias("n")).groupBy("doc_id").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("n", "leader")), asc=False), 1, FIRST_PARTNERS).leader.alias("leaders"))
+    led = followed.select("doc_id", F.explode("leaders").alias("leader")).select(
         F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")).distinct()
-    led = led.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
-    links = confirmed(led.where(_may_be_similar("sketch_a", "sketch_b", least_percent)).select("a", "b"), "led")
+    led = led.join(sketch.toDF("a", "size_a", "sketch_a"), "a").join(sketch.toDF("b", "size_b", "sketch_b"), "b")
+    links = confirmed(led.where(_may_be_similar(least_percent)).select("a", "b"), "led")
 
     roots = component_roots(links)
-    placed = banded.select("band", "doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    placed = banded.select("band", "doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "root", F.coalesce("root", "doc_id"))
     split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
     placed = stage(placed.join(split, "band", "left_semi").join(sketch, "doc_id"), f"{work_dir}/split")
-    sides = placed.select("doc_id", "band", "root", "sketch")
-    one, other = sides.toDF("a", "band", "root_a", "sketch_a"), sides.toDF("b", "band", "root_b", "sketch_b")
-    rest = one.join(other, (one.band == other.band) & (F.col("a") < F.col("b")) & (F.col("root_a") != F.col("root_b"))
-                    & _may_be_similar("sketch_a", "sketch_b", least_percent))
-    bridges = confirmed(rest.select("a", "b").distinct(), "rest")
+    placed = placed.select("doc_id", "band", "root", "size", "sketch")
+    one, other = (placed.toDF(end, *(f"{name}_{end}" for name in placed.columns[1:])) for end in "ab")
+    rest = one.join(other, F.expr("band_a = band_b and a < b and root_a != root_b") & _may_be_similar(least_percent)).select("a", "b")
+    bridges = confirmed(rest.distinct(), "rest")
     for end in "ab":
         bridges = bridges.join(roots.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
     # Groups found first stand for their documents, so only groups that a later link joins are searched again.
