@@ -1,7 +1,8 @@
 """Packing documents into training sequences next to lexically similar ones.
 
 Long documents fill whole windows by themselves.  What is left of each document is dealt to
-shards of a bounded number of tokens.  In a shard, a BM25 inverted index over token ids returns
+shards of a bounded number of tokens, by content: documents are ordered by the terms that describe
+them, and shards are runs of that order, so similar documents meet however many shards there are.  In a shard, a BM25 inverted index over token ids returns
 unused neighbours for a seed document, which fill its window greedily; the last neighbour is cut
 where the window ends and its rest stays available.  So only a shard's last window has padding.
 """
@@ -20,10 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starhouse.llm.text_arrays import slices
+from starhouse.llm.text_arrays import mix, slices
 from starhouse.sources.workspace import stage
 
 SHARD_TOKENS = 2 << 20
+# Documents looked at per shard to find where shards begin.
+SHARD_SAMPLE = 256
+# Bits of a place in the order of documents that each of its three parts takes.
+PLACE_BITS = 21
 CACHED_WORDS = 400_000
 QUERY_TERMS = 24
 NEIGHBOURS = 64
@@ -148,6 +153,60 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], ["term", "documents"])
 
 
+def term_order(frequency: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """The place of each term in a random order that favours rare terms.
+
+    Two documents have the same first term with a probability of the rarity of the terms they share over that
+    of all their terms.  Terms of a single document come last, as they tell nothing about others.
+    """
+    draws = ((mix(np.arange(len(rarity))) >> np.uint64(11)) + 0.5) / (1 << 53)
+    places = np.empty(len(rarity), dtype=np.int64)
+    places[np.argsort(-np.log(draws) / np.where(frequency > 1, rarity, 1e-12), kind="stable")] = np.arange(len(rarity))
+    return places
+
+
+def content_places(tails: list[np.ndarray], spread: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Places of documents in an order by their first term, their second term and the number in ``spread``."""
+    last = (1 << PLACE_BITS) - 1
+    sizes = np.array([len(t) for t in tails], dtype=np.int64)
+    terms = np.append(order[np.concatenate([*tails, np.zeros(0, np.uint16)]).astype(np.int64)], last)
+    starts = np.cumsum(sizes) - sizes
+    first = np.where(sizes > 0, np.minimum.reduceat(terms, starts), last)
+    terms[:-1][terms[:-1] == np.repeat(first, sizes)] = last
+    second = np.where(sizes > 0, np.minimum.reduceat(terms, starts), last)
+    return (np.minimum(first, last) << 2 * PLACE_BITS) | (np.minimum(second, last) << PLACE_BITS) | (spread & last)
+
+
+def _deal(tokens: DataFrame, rows: int, shards: int, order: np.ndarray) -> DataFrame:
+    """Add the ``shard`` of each document: a run of about equally many tokens in the order by content."""
+    tokens = tokens.withColumn("spread", F.xxhash64("doc_id"))
+
+    def places(batch: pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+        tails = [_tail_ids(tail) for tail in batch.column("tail").to_pylist()]
+        return content_places(tails, batch.column("spread").to_numpy(), order), tails
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found, tails = places(batch)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array([len(t) for t in tails], pa.int64())], ["place", "tokens"])
+
+    one_in = max(1, rows // (shards * SHARD_SAMPLE))
+    sample = tokens.where(F.pmod(F.xxhash64("spread"), F.lit(one_in)) == 0).select("tail", "spread").mapInArrow(
+        look, "place long, tokens long").toArrow().sort_by("place")
+    passed = np.cumsum(sample["tokens"].to_numpy())
+    cuts = np.searchsorted(passed, np.arange(1, shards) * (passed[-1] / shards)) if len(passed) else np.zeros(0, np.int64)
+    bounds = sample["place"].to_numpy()[cuts]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                shard = pa.array(np.searchsorted(bounds, places(batch)[0], "right"), pa.int64())
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], shard], [*batch.schema.names[:-1], "shard"])
+
+    return tokens.mapInArrow(deal, "doc_id long, doc_tokens long, whole array<long>, tail binary, shard long")
+
+
 class Bm25Index:
     """Inverted index of a shard: postings with their BM25 weights, by term."""
 
@@ -253,5 +312,6 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, work_dir: str, win
     rarity = np.log1p((rows - frequency + 0.5) / (frequency + 0.5))
     shards = -(-total // SHARD_TOKENS) or 1
     mean_length = max(1.0, total / max(1, rows))
-    return tokens.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))).groupBy("shard").applyInArrow(
+    dealt = _deal(tokens, rows, shards, term_order(frequency, rarity)) if shards > 1 else tokens.withColumn("shard", F.lit(0))
+    return dealt.groupBy("shard").applyInArrow(
         lambda table: _pack_shard(table, window, rarity, mean_length), PACKED)

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -60,3 +61,22 @@ def test_neighbours_share_words():
     unused = np.ones(len(tails), dtype=bool)
     unused[0] = False
     assert index.neighbours(0, unused)[0] == 2
+
+
+def test_similar_documents_meet_in_many_shards(spark, tmp_path, monkeypatch):
+    # Made-up documents on 40 topics: half of their words belong to the topic, the others occur everywhere.
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 2_000)
+    draw = random.Random(1)
+    words = [w for w in Tokenizer.from_str(DEFINITION).get_vocab() if w.isascii() and w.isalpha() and w.islower() and len(w) > 4]
+    words = draw.sample(sorted(words), 40 * 12 + 50)
+    topics, common = [words[i * 12: i * 12 + 12] for i in range(40)], words[-50:]
+    texts = {i: " ".join(draw.choices(topics[i % 40], k=15) + draw.choices(common, k=15)) for i in range(1_200)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = packing.pack_documents(frame, DEFINITION, str(tmp_path / "a"), window=128).collect()
+    assert check(rows, texts, window=128) < 0.1
+    sequences = defaultdict(list)
+    for r in sorted(rows, key=lambda r: r.offset):
+        sequences[r.sequence_id].append(r.doc_id % 40)
+    assert len({s >> 32 for s in sequences}) > 15
+    same = [topic == parts[0] for parts in sequences.values() for topic in parts[1:]]
+    assert sum(same) > 0.6 * len(same), sum(same) / len(same)
