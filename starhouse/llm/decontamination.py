@@ -1,8 +1,8 @@
 """Finding benchmark passages in documents by greedy string tiling.
 
-Documents and passages are joined on the hashes of shared five-word seeds.  For each pair that
-shares one, the longest match is marked first, then the longest among what is still unmarked,
-and so on; matches never overlap.  The marked share of the passage tells how much of it the
+Documents and passages are joined on the hashes of all runs of three words.  For each pair whose
+common runs can cover enough of the passage, the longest match is marked first, then the longest
+among what is still unmarked, and so on; matches never overlap.  The marked share of the passage tells how much of it the
 document holds, in whatever order its parts stand.
 """
 
@@ -18,28 +18,30 @@ from pyspark.sql import functions as F
 
 from starhouse.llm.text_arrays import RunHashes, Words, slices
 
-SEED_WORDS = 5
+# Shorter common runs do not count: in a long text, most of them are there by chance.
+LEAST_MATCH = 3
 LEAST_COVERAGE = 0.8
 # Passages are searched for in blocks of about this many bytes, so that one block fits in every task.
 BLOCK_BYTES = 16 << 20
 
 
 class Passages:
-    """Benchmark passages with an index of their seeds.  A passage of fewer words is one seed."""
+    """Benchmark passages with an index of their runs of ``LEAST_MATCH`` words.  A passage of fewer words is one run."""
 
     def __init__(self, ids: list[int], texts: pa.Array):
         words = Words(texts, plain=True)
         hashes = words.hashes()
         self.ids = ids
+        self.first = words.first
         self.lengths = np.diff(words.first)
-        self.seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        for size in np.unique(np.minimum(self.lengths[self.lengths > 0], SEED_WORDS)):
-            fits = words.inside(int(size)) & (np.minimum(self.lengths, SEED_WORDS)[words.text[: len(hashes) - size + 1]] == size)
+        self.owner = words.text
+        self.runs: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in np.unique(np.minimum(self.lengths[self.lengths > 0], LEAST_MATCH)):
+            fits = words.inside(int(size)) & (np.minimum(self.lengths, LEAST_MATCH)[words.text[: len(hashes) - size + 1]] == size)
             starts = np.flatnonzero(fits)
-            seeds = RunHashes(hashes).windows(int(size))[starts]
-            order = np.argsort(seeds, kind="stable")
-            owner = words.text[starts[order]]
-            self.seeds[int(size)] = seeds[order], owner, starts[order] - words.first[owner]
+            runs = RunHashes(hashes).windows(int(size))[starts]
+            order = np.argsort(runs, kind="stable")
+            self.runs[int(size)] = runs[order], starts[order]
 
 
 def tile(matches: list[tuple[int, int, int]], passage_length: int, least: int) -> int:
@@ -67,17 +69,36 @@ def tile(matches: list[tuple[int, int, int]], passage_length: int, least: int) -
     return int(in_passage.sum())
 
 
-def _coverage(words: Words, passages: Passages) -> Iterator[tuple[int, int, float]]:
-    """Text number, passage number and covered share of every pair with a common seed."""
+def _within_reach(text: np.ndarray, start: np.ndarray, size: int, passages: Passages, least_coverage: float) -> np.ndarray:
+    """Which hits belong to a pair whose hits, taken together, cover enough of the passage."""
+    places, hit = np.unique(text * len(passages.owner) + start, return_inverse=True)
+    of_text, start = np.divmod(places, len(passages.owner))
+    owner = passages.owner[start]
+    new_pair = np.ones(len(places), dtype=bool)
+    new_pair[1:] = (of_text[1:] != of_text[:-1]) | (owner[1:] != owner[:-1])
+    covered = np.full(len(places), size)
+    covered[:-1] = np.where(new_pair[1:], size, np.minimum(np.diff(places), size))
+    pair = np.cumsum(new_pair) - 1
+    share = np.bincount(pair, covered) / passages.lengths[owner[new_pair]]
+    return (share >= least_coverage)[pair][hit]
+
+
+def _coverage(words: Words, passages: Passages, least_coverage: float) -> Iterator[tuple[int, int, float]]:
+    """Text number, passage number and covered share of every pair that reaches ``least_coverage``."""
     hashes = words.hashes()
-    for size, (seeds, owners, places) in passages.seeds.items():
+    for size, (runs_of_passages, starts) in passages.runs.items():
         found = RunHashes(hashes).windows(size)
-        low, high = np.searchsorted(seeds, found, "left"), np.searchsorted(seeds, found, "right")
+        low, high = np.searchsorted(runs_of_passages, found, "left"), np.searchsorted(runs_of_passages, found, "right")
         at = np.flatnonzero((high > low) & words.inside(size))
+        if not len(at):
+            continue
         counts = (high - low)[at]
-        hit = np.repeat(low[at] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        start = starts[np.repeat(low[at] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())]
         at = np.repeat(at, counts)
-        text, owner, place = words.text[at], owners[hit], places[hit]
+        near = _within_reach(words.text[at], start, size, passages, least_coverage)
+        at, start = at[near], start[near]
+        text, owner = words.text[at], passages.owner[start]
+        place = start - passages.first[owner]
         # Hits on one diagonal with neighbouring starts form one maximal match.
         order = np.lexsort((at, at - place, owner, text))
         text, owner, place, at = text[order], owner[order], place[order], at[order]
@@ -92,7 +113,9 @@ def _coverage(words: Words, passages: Passages) -> Iterator[tuple[int, int, floa
             first = runs[pair[0]]
             total = int(passages.lengths[owner[first]])
             matches = list(zip(lengths[pair].tolist(), place[runs[pair]].tolist(), at[runs[pair]].tolist()))
-            yield int(text[first]), int(owner[first]), tile(matches, total, size) / total
+            share = tile(matches, total, size) / total
+            if share >= least_coverage:
+                yield int(text[first]), int(owner[first]), share
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
@@ -114,8 +137,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, least_coverage: fl
             for batch in slices(batches, "text"):
                 ids = batch.column("doc_id").to_pylist()
                 hits = [(ids[text], passages.ids[item], share)
-                        for text, item, share in _coverage(Words(batch.column("text"), plain=True), passages)
-                        if share >= least_coverage]
+                        for text, item, share in _coverage(Words(batch.column("text"), plain=True), passages, least_coverage)]
                 columns = list(zip(*hits)) or [[], [], []]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],

@@ -26,6 +26,14 @@ def test_exact_reordered_and_partial_passages(spark, monkeypatch):
     assert find(spark, texts, items=()) == {}
 
 
+def test_short_pieces_of_a_passage_count(spark):
+    sentences = ["a1 a2 a3 a4.", "b1 b2 b3.", "c1 c2 c3 c4 c5 c6.", "d1 d2 d3 d4."]
+    words = " ".join(sentences).split()
+    texts = {0: " ".join(sentences[::-1]), 1: " ".join(words[:3] + ["other"] + words[4:]), 2: " ".join(sentences[1::-1]),
+             3: "a1 a2 x a3 a4 x b1 b2 x b3 c1 x c2 c3 x c4 c5 x c6 d1 x d2 d3 d4", 4: " ".join(words[:3])}
+    assert find(spark, texts, items=[(1, " ".join(words))]) == {0: ([1], 1.0), 1: ([1], round(16 / 17, 3))}
+
+
 def test_tiles_do_not_overlap():
     # The longest match takes words 0-9; what the second one has left over is long enough, the third's is not.
     assert decontamination.tile([(10, 0, 0), (9, 6, 50), (6, 5, 80)], 20, 5) == 15
