@@ -4,6 +4,9 @@ Of the half-length strings inside every string of the length asked for, the one
 anchor.  Equal strings have equal anchors, so only anchors that occur more than once matter.  Those are sent
 with the bytes around them and meet by hash.  There the bytes after the anchor and the reversed bytes before it
 are sorted as suffixes, and common extensions to both sides tell which strings around an anchor are repeated.
+
+An anchor that occurs very often, as in a line that many documents share, would bring all its places into one
+task.  The strings around such anchors meet by their own hashes instead, and each slice sends a string once.
 """
 
 from __future__ import annotations
@@ -15,14 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starhouse.llm.slices import SENT, SENT_SCHEMA, SlicedCorpus, each_slice, found_elsewhere, range_starts, receive, send
+from starhouse.llm.slices import SENT, SENT_SCHEMA, SlicedCorpus, answer, each_slice, found_earlier, range_starts, receive, send
 from starhouse.llm.suffix_sort import Suffixes
 from starhouse.llm.text_arrays import SLICE_BYTES, RunHashes, byte_values, mix, powers, utf8_arrays
 from starhouse.sources.workspace import stage
 
 # A byte that UTF-8 never uses stands for what lies outside a text.
 OUTSIDE = 0xFF
+# Rows compared at a time.  Anchors that occur more often are not compared by the bytes around them.
 GROUPED_ROWS = 8_192
+COUNTED = pa.schema([*SENT_SCHEMA, ("counts", pa.binary())])
 PLACES = pa.schema([("slice_id", pa.int64()), ("range", pa.int32()), ("hashes", pa.binary()), ("around", pa.binary())])
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                     ("kept_sha256", pa.string())])
@@ -49,6 +54,30 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarr
     return places, mix(hashes[places])
 
 
+def _meet(table: pa.Table, most: int) -> pa.Table:
+    """Which anchors other slices have too, and in a row without a slice those that occur more than ``most`` times."""
+    answers = answer(table.select(SENT_SCHEMA.names), earlier=False)
+    hashes, counts = (np.concatenate([np.frombuffer(part, kind) for part in table[column].to_pylist()])
+                      for column, kind in (("hashes", np.uint64), ("counts", np.uint32)))
+    distinct, number = np.unique(hashes, return_inverse=True)
+    crowded = distinct[np.bincount(number, counts) > most]
+    row = [pa.array([None], pa.int64()), table["range"].slice(0, 1).combine_chunks(), pa.array([crowded.tobytes()], pa.binary())]
+    return pa.concat_tables([answers, pa.table(row, schema=answers.schema)])
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray, places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of all strings around the anchors at ``places``, and two independent hashes of each."""
+    text = np.searchsorted(offsets, places, "right") - 1
+    low, high = np.maximum(places - size // 2, offsets[text]), np.minimum(places, offsets[text + 1] - size) + 1
+    change = np.zeros(len(data) + 1, dtype=np.int64)
+    np.add.at(change, low[low < high], 1)
+    np.add.at(change, high[low < high], -1)
+    starts = np.flatnonzero(np.cumsum(change) > 0)
+    if not len(starts):
+        return starts, np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    return starts, *(RunHashes(byte_values(seed)[data]).windows(size)[starts] for seed in (11, 13))
+
+
 def _shared(hashes: np.ndarray, ranges, answers: list[bytes] | None) -> np.ndarray:
     """Which anchors occur more than once, in this slice or in another."""
     distinct, number, counts = np.unique(hashes, return_inverse=True, return_counts=True)
@@ -167,34 +196,63 @@ def remove_repeated_bytes(documents: DataFrame, work_dir: str, size: int = 100,
     ranges, half = partial(range_starts, corpus.range_bits), size // 2
 
     def ask(slice_id, batch):
-        hashes = np.unique(_anchors(*utf8_arrays(batch.column("text")), size)[1])
+        hashes, counts = np.unique(_anchors(*utf8_arrays(batch.column("text")), size)[1], return_counts=True)
+        starts = ranges(hashes)
+        parts = [counts[low:high].astype(np.uint32).tobytes() for low, high in zip(starts[:-1], starts[1:]) if high > low]
+        return [(*row, part) for row, part in zip(send(slice_id, hashes, starts), parts)]
+
+    def shared_anchors(data, offsets, answers):
+        """Places and hashes of shared anchors, and the places of those that occur very often."""
+        places, hashes = _anchors(data, offsets, size)
+        often = np.isin(hashes, crowded)
+        few = _shared(hashes, ranges, answers) & ~often
+        return places[few], hashes[few], places[often]
+
+    def ask_strings(slice_id, batch, answers):
+        data, offsets = utf8_arrays(batch.column("text"))
+        hashes = np.unique(np.concatenate(_strings(data, offsets, shared_anchors(data, offsets, answers)[2], size)[1:]))
         return send(slice_id, hashes, ranges(hashes))
 
     def describe(slice_id, batch, answers):
         data, offsets = utf8_arrays(batch.column("text"))
-        places, hashes = _anchors(data, offsets, size)
-        shared = _shared(hashes, ranges, answers)
-        places, hashes = places[shared], hashes[shared]
+        places, hashes, _ = shared_anchors(data, offsets, answers)
         order, starts = _by_range(hashes, ranges)
         return [(slice_id, number, hashes[order[low:high]].tobytes(),
                  pa.compress(_around(data, offsets, places[order[low:high]], half).tobytes(), codec="zstd", asbytes=True))
                 for number, (low, high) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())) if high > low]
 
-    def remove(slice_id, batch, answers, reaches):
+    def remove(slice_id, batch, answers, reaches, seen=None):
         data, offsets = utf8_arrays(batch.column("text"))
-        places, hashes = _anchors(data, offsets, size)
-        shared = _shared(hashes, ranges, answers)
-        order, _ = _by_range(hashes[shared], ranges)
-        places = places[shared][order]
+        places, hashes, often = shared_anchors(data, offsets, answers)
+        places = places[_by_range(hashes, ranges)[0]]
         reach = np.frombuffer(b"".join(reaches or []), np.uint8).reshape(-1, 2).astype(np.int64)
         found = reach[:, 0] > 0
-        return _remove(batch, data, offsets, places[found] - reach[found, 0] + 1, places[found] + half + reach[found, 1])
+        low, high = places[found] - reach[found, 0] + 1, places[found] + half + reach[found, 1]
+        if len(often):
+            starts, one, other = _strings(data, offsets, often, size)
+            sent = np.unique(np.concatenate([one, other]))
+            earlier = receive(seen, ranges(sent))
+            _, first, member = np.unique(one, return_index=True, return_inverse=True)
+            first = first[member]
+            again = (first < np.arange(len(one))) & (other == other[first])
+            again |= earlier[np.searchsorted(sent, one)] & earlier[np.searchsorted(sent, other)]
+            low, high = np.append(low, starts[again]), np.append(high, starts[again] + size)
+        return _remove(batch, data, offsets, low, high)
 
-    shared = stage(found_elsewhere(corpus.rows().mapInArrow(each_slice(ask, SENT_SCHEMA), SENT)), f"{work_dir}/anchors")
+    most = GROUPED_ROWS
+    met = stage(corpus.rows().mapInArrow(each_slice(ask, COUNTED), f"{SENT}, counts binary").groupBy("range").applyInArrow(
+        lambda table: _meet(table, most), "slice_id long, range int, bits binary"), f"{work_dir}/anchors")
+    shared = met.where("slice_id is not null")
+    # At most one hash for every ``most`` anchors of the corpus.
+    crowded = np.frombuffer(b"".join(met.where("slice_id is null").toArrow()["bits"].to_pylist()), np.uint64)
     sent = corpus.rows(shared).mapInArrow(each_slice(describe, PLACES), f"{SENT}, around binary")
     reaches = stage(sent.groupBy("range").applyInArrow(lambda table: _extend(table, half), "slice_id long, range int, bits binary"),
                     f"{work_dir}/reaches")
-    result = stage(corpus.rows(shared, reaches).mapInArrow(
+    answers = [shared, reaches]
+    if len(crowded):
+        strings = corpus.rows(shared).mapInArrow(each_slice(ask_strings, SENT_SCHEMA), SENT)
+        answers.append(stage(found_earlier(strings), f"{work_dir}/strings"))
+    result = stage(corpus.rows(*answers).mapInArrow(
         each_slice(remove, RESULT), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"),
         f"{work_dir}/result")
     corpus.drop()

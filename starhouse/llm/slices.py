@@ -104,7 +104,7 @@ def each_slice(work: Callable[..., list[tuple]], schema: pa.Schema):
 SENT_SCHEMA = pa.schema([("slice_id", pa.int64()), ("range", pa.int32()), ("hashes", pa.binary())])
 
 
-def _answer(table: pa.Table, earlier: bool) -> pa.Table:
+def answer(table: pa.Table, earlier: bool) -> pa.Table:
     """Per hash sent: whether another slice has it too, or (``earlier``) whether an earlier slice has it."""
     parts = [np.frombuffer(part, np.uint64) for part in table["hashes"].to_pylist()]
     sizes = np.array([len(part) for part in parts])
@@ -122,9 +122,9 @@ def _answer(table: pa.Table, earlier: bool) -> pa.Table:
 
 def found_elsewhere(sent: DataFrame) -> DataFrame:
     """Answers telling which hashes at least two slices sent."""
-    return sent.groupBy("range").applyInArrow(lambda table: _answer(table, earlier=False), "slice_id long, range int, bits binary")
+    return sent.groupBy("range").applyInArrow(lambda table: answer(table, earlier=False), "slice_id long, range int, bits binary")
 
 
 def found_earlier(sent: DataFrame) -> DataFrame:
     """Answers telling which hashes an earlier slice sent."""
-    return sent.groupBy("range").applyInArrow(lambda table: _answer(table, earlier=True), "slice_id long, range int, bits binary")
+    return sent.groupBy("range").applyInArrow(lambda table: answer(table, earlier=True), "slice_id long, range int, bits binary")

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from starhouse.llm import repeated_bytes
 from starhouse.llm.jobs import documents_without_repeated_bytes
 from starhouse.llm.repeated_bytes import remove_repeated_bytes
 from starhouse.llm.suffix_sort import Suffixes
@@ -47,6 +48,25 @@ def test_random_texts(spark, tmp_path, size):
     assert remove_repeated_bytes(frame.limit(0), str(tmp_path / "b")).count() == 0
 
 
+def test_line_of_many_documents_is_not_compared_in_one_task(spark, tmp_path, monkeypatch):
+    extend = repeated_bytes._extend
+
+    def bounded(table, half):
+        _, counts = np.unique(np.concatenate([np.frombuffer(h, np.uint64) for h in table["hashes"].to_pylist()]), return_counts=True)
+        assert counts.max() <= 30
+        return extend(table, half)
+
+    monkeypatch.setattr(repeated_bytes, "_extend", bounded)
+    monkeypatch.setattr(repeated_bytes, "GROUPED_ROWS", 30)
+    draw = random.Random(3)
+    own = ["".join(draw.choice("abcdé ") for _ in range(60)) for _ in range(150)]
+    line = "This line stands in every document."
+    texts = {i: own[i] + line + own[i * 7 % 40] + (line if i % 3 else "") for i in range(150)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = remove_repeated_bytes(frame, str(tmp_path / "a"), size=20, slice_bytes=900)
+    assert {tuple(r) for r in found.collect()} == expected(texts, 20)
+
+
 def test_sorting_within_groups():
     draw = np.random.default_rng(0)
     rows, group = draw.integers(0, 2, (500, 7)).astype(np.uint8), np.sort(draw.integers(0, 20, 500))
