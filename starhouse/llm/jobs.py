@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.llm import (decontamination, html_text, near_duplicates, packing, personal_data, quality, repeated_bytes,
-                            repeated_words, vector_search, warc)
+from starhouse.llm import (decontamination, frequent_lines, html_text, near_duplicates, packing, personal_data, quality,
+                            repeated_bytes, repeated_words, vector_search, warc)
 from starhouse.sources.tables import read_table
 from starhouse.sources.workspace import new_run_dir
 
@@ -89,3 +89,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents after removing 100-byte strings that occur earlier in the corpus."""
     return repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, "documents"), new_run_dir(spark, "repeated-bytes"))
+
+
+def documents_without_frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents after dropping lines that at least ten documents hold, with a digest of the text that stays."""
+    kept = frequent_lines.drop_frequent_lines(read_table(spark, data_dir, "documents"), new_run_dir(spark, "frequent-lines"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

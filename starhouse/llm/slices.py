@@ -19,19 +19,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starhouse.llm.text_arrays import SLICE_BYTES
+from starhouse.llm.text_arrays import SLICE_BYTES, utf8_arrays
 from starhouse.llm.text_arrays import slices as text_slices
+from starhouse.sources.workspace import stage
 
 SENT = "slice_id long, range int, hashes binary"
 
 
+def _stream(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def _pack(slice_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text", slice_bytes):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-            writer.write_batch(batch)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").slice(0, 1), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["slice_id", "documents"])
+            [batch.column("doc_id").slice(0, 1), pa.array([_stream(batch)], pa.binary())], ["slice_id", "documents"])
 
 
 def unpack(documents: bytes) -> pa.RecordBatch:
@@ -39,6 +44,18 @@ def unpack(documents: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(documents).read_next_batch()
 
 
+def pack_slices(documents: DataFrame, path: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Documents stored in slices in no special order: ``slice_id`` (unique), ``documents`` and ``breaks``, their line feeds."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text", slice_bytes):
+            breaks = int(np.count_nonzero(utf8_arrays(batch.column("text"))[0] == 10))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_stream(batch)], pa.binary()), pa.array([breaks + batch.num_rows], pa.int64())], ["documents", "breaks"])
+
+    packed = documents.select("doc_id", "text").mapInArrow(pack, "documents binary, breaks long")
+    return stage(packed.withColumn("slice_id", F.monotonically_increasing_id()), path)
+
+
 class SlicedCorpus:
     """Documents stored in slices below ``work_dir``; ``drop`` forgets the catalog entry that tells their buckets."""
 

@@ -20,14 +20,14 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
 
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
-_TO_LOWER = np.arange(256, dtype=np.uint8)
-_TO_LOWER[ord("A"):ord("Z") + 1] += 32
+TO_LOWER = np.arange(256, dtype=np.uint8)
+TO_LOWER[ord("A"):ord("Z") + 1] += 32
 
 # Lower case, and every ASCII byte that is neither letter nor digit turned into a space.
-_TO_PLAIN = _TO_LOWER.copy()
+_TO_PLAIN = TO_LOWER.copy()
 _TO_PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 0x20
 
 
@@ -113,10 +113,10 @@ class Words:
 
     def __init__(self, texts: pa.Array, lower: bool = False, plain: bool = False):
         data, offsets = utf8_arrays(texts)
-        data = _TO_PLAIN[data] if plain else _TO_LOWER[data] if lower else data
+        data = _TO_PLAIN[data] if plain else TO_LOWER[data] if lower else data
         self.data = data
         self.offsets = offsets
-        solid = ~_IS_SPACE[data]
+        solid = ~IS_SPACE[data]
         begins, finishes = solid.copy(), solid.copy()
         if len(data):
             cut = offsets[(offsets > 0) & (offsets < len(data))]
