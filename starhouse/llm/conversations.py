@@ -228,12 +228,12 @@ def _merged(turns: DataFrame, work_dir: str) -> DataFrame:
     turns = turns.withColumn("text_hash", F.xxhash64("text"))
     last_character = F.regexp_extract("text", rf"([^{SPACE}])[{SPACE}]*\z", 1).alias("last_character")
     copy = F.row_number().over(Window.partitionBy("conv_id", "role", "text_hash").orderBy(F.asc_nulls_first("turn")))
-    fault = F.when(F.col("last_character") == "", BLANK).when(copy > 1, DUPLICATE).when(
+    fault = F.when(F.col("last_character") == "", BLANK).when(F.col("copy") > 1, DUPLICATE).when(
         ~F.col("last_character").isin(".", "!", "?"), TRUNCATED).otherwise(0)
-    marked = turns.select(*PLACE, last_character).repartition("conv_id").select(*PLACE, fault.alias("fault"))
+    marked = turns.select(*PLACE, last_character).repartition("conv_id").withColumn("copy", copy).withColumn("fault", fault)
     backward = marked.sortWithinPartitions(
-        "conv_id", F.desc_nulls_last("turn"), F.desc("role"), F.desc("text_hash"), F.desc("fault"))
-    blocks = stage(backward.withColumns(_as_text("conv_id", "turn")).mapInPandas(_plan_edits, BLOCKS).withColumns(
+        "conv_id", F.desc_nulls_last("turn"), F.desc("role"), F.desc("text_hash"), F.desc("copy"))
+    blocks = stage(backward.select(*PLACE, "fault").withColumns(_as_text("conv_id", "turn")).mapInPandas(_plan_edits, BLOCKS).withColumns(
         _as_number("conv_id", "turn")), f"{work_dir}/edits")
     both = turns.unionByName(blocks, allowMissingColumns=True).repartition("conv_id").sortWithinPartitions(
         "conv_id", F.asc_nulls_first("turn"), "role", "text_hash", F.desc_nulls_last("block"))

@@ -69,6 +69,7 @@ def test_small_conversations_match_trying_all_edits(spark, tmp_path):
     talks[1 << 60] = [(None, "user", "Hello."), (3, "assistant", "Hello!")]
     talks[None] = [(1, "user", "Who?"), (2, "assistant", "Me.")]
     talks[500] = [(2, "user", "Again.")] * 3 + [(4, "assistant", "Again.")]
+    talks[501] = [(2, "user", "Again")] * 3 + [(4, "assistant", "Again.")]
     rows = [(i, *turn, "x") for i, turns in talks.items() for turn in turns]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, edits string").repartition(5)
     want = {expected(i, turns) for i, turns in talks.items()}
