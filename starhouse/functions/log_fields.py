@@ -70,6 +70,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))
 
 
+def utc_hour(time: Column | str) -> Column:
+    """Start of the UTC hour that a point in time lies in, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_col(time)) / 3600) * 3600)
+
+
 def is_success(flag: Column | str) -> Column:
     """True only for the flag value 1 (null and other values are not successes)."""
     return F.coalesce(_col(flag) == 1, F.lit(False))

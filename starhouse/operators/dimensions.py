@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.keys import ids_above, max_id, with_positions
-from starhouse.schema import DimensionSpec
+from starhouse.schema import DIMENSIONS, DimensionSpec
 
 FIRST_SEQ = "first_seq"
 
@@ -62,23 +62,36 @@ def first_seen(
     return prepared.groupBy(*keys).agg(*aggs)
 
 
-def members(prepared: DataFrame, spec: DimensionSpec) -> DataFrame:
+def members(prepared: DataFrame, spec: DimensionSpec, order: str = "seq") -> DataFrame:
     """Distinct members of a dimension among prepared log rows, with their first-line attributes."""
-    return first_seen(prepared, spec.natural_key, spec.attribute_exprs())
+    return first_seen(prepared, spec.natural_key, spec.attribute_exprs(), order)
 
 
-def new_members(prepared: DataFrame, existing: DataFrame, spec: DimensionSpec) -> DataFrame:
+def new_members(prepared: DataFrame, existing: DataFrame, spec: DimensionSpec, order: str = "seq") -> DataFrame:
     """Members of the prepared rows whose natural key no stored row holds (null equal to null)."""
-    return join_null_safe(members(prepared, spec), existing.select(*spec.natural_key), spec.natural_key, "left_anti")
+    return join_null_safe(members(prepared, spec, order), existing.select(*spec.natural_key), spec.natural_key, "left_anti")
 
 
-def load_dimension(existing: DataFrame, prepared: DataFrame, spec: DimensionSpec) -> DataFrame:
+def first_lines(prepared: DataFrame, specs: tuple[DimensionSpec, ...] = DIMENSIONS) -> DataFrame:
+    """What all dimensions need of the log, in one pass: each combination of a dimension's columns with its first line.
+
+    ``dimension`` names the dimension a row is for; only its ``source_columns`` are set.  Rows number a few per
+    member, so :func:`load_dimension` can read them (with ``order='first_seq'``) instead of the log.  The first key
+    column of each dimension must belong to no other one.
+    """
+    columns = list(dict.fromkeys(c for spec in specs for c in spec.source_columns))
+    grouped = prepared.groupingSets([[F.col(c) for c in spec.source_columns] for spec in specs], *columns)
+    name = F.coalesce(*[F.when(F.grouping(spec.natural_key[0]) == 0, spec.name) for spec in specs])
+    return grouped.agg(F.min("seq").alias(FIRST_SEQ), name.alias("dimension"))
+
+
+def load_dimension(existing: DataFrame, prepared: DataFrame, spec: DimensionSpec, order: str = "seq") -> DataFrame:
     """The next dimension table: every stored row unchanged plus the unseen members.
 
     New ids are ``offset + first_seq``, unique and above every stored id; on an
     empty table a member's id is the ``seq`` of its first line.
     """
-    added = new_members(prepared, existing, spec)
+    added = new_members(prepared, existing, spec, order)
     added = added.withColumn(spec.id_col, ids_above(existing, spec.id_col, FIRST_SEQ, added))
     return existing.select(*spec.columns).unionByName(added.select(*spec.columns))
 

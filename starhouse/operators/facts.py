@@ -36,23 +36,6 @@ def grain_rows(prepared: DataFrame) -> DataFrame:
     return prepared.where(cond)
 
 
-def successful(df: DataFrame, flag: str = "success") -> DataFrame:
-    """Rows whose flag is exactly 1."""
-    return df.where(F.col(flag) == 1)
-
-
-def count_successes(prepared: DataFrame, keys: tuple[str, ...] = GRAIN) -> DataFrame:
-    """Successful rows per key; a key with none is absent."""
-    return successful(prepared.dropna(subset=list(keys))).groupBy(*keys).agg(F.count(F.lit(1)).alias("successes"))
-
-
-def sum_failures(prepared: DataFrame, keys: tuple[str, ...] = GRAIN) -> DataFrame:
-    """Failed rows per key over all rows; a key with none gets 0."""
-    return prepared.dropna(subset=list(keys)).groupBy(*keys).agg(
-        F.count_if(is_failure("success")).cast("long").alias("failures")
-    )
-
-
 def fact_build(prepared: DataFrame, keep_failure_only: bool = False) -> DataFrame:
     """Successes and failures per grain.
 
@@ -131,10 +114,11 @@ def upsert_fact(star: Star, batch: DataFrame) -> DataFrame:
     return upsert(star.fact, batch, new_order=list(EXPORT_ORDER))
 
 
-def fact_with_members(fact: DataFrame, star: Star) -> DataFrame:
+def fact_with_members(star: Star) -> DataFrame:
     """Each fact row with the city, province, platform and device it references (null when none)."""
     return (
-        fact.join(star.location.select("location_id", "city", "province"), "location_id", "left")
+        star.fact.join(star.location.select("location_id", "city", "province"), "location_id", "left")
         .join(star.platform.select("platform_id", "platform"), "platform_id", "left")
         .join(star.device.select("device_id", "device"), "device_id", "left")
+        .select("usage_id", *FACT_KEYS, *MEASURES, "city", "province", "platform", "device")
     )

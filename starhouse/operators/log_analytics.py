@@ -149,8 +149,9 @@ def late_lines(prepared_with_arrival: DataFrame, max_lag_days: int = 7) -> DataF
 
 def duplicate_lines(log: DataFrame) -> DataFrame:
     """Lines equal to an earlier line in every column but seq: seq and first_seq of the first copy."""
-    first = F.min("seq").over(Window.partitionBy(*LINE_COLUMNS))
-    return log.select("seq", first.alias("first_seq")).where("seq > first_seq")
+    # Counted with partial aggregation, so a line that fills much of the log costs one row per task.
+    repeated = log.groupBy(*LINE_COLUMNS).agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    return join_null_safe(log, repeated, LINE_COLUMNS).select("seq", "first_seq").where("seq > first_seq")
 
 
 def source_file_summary(log: DataFrame) -> DataFrame:

@@ -126,6 +126,15 @@ def star_text_lengths(star: Star, log: DataFrame | None = None) -> DataFrame:
     return _union(frames)
 
 
+def star_violations(star: Star) -> DataFrame:
+    """Every violation of a star's constraints: the ``constraint``, its ``table_name`` and the violating values as text."""
+    found = {"primary_key": star_primary_keys(star), "unique": star_unique_keys(star), "text_length": star_text_lengths(star),
+             "foreign_key": star_foreign_keys(star).withColumn("table_name", F.lit("fact_usage"))}
+    return _union([
+        rows.select(F.lit(name).alias("constraint"), "table_name", F.to_json(F.struct(*sorted(rows.columns))).alias("violation"))
+        for name, rows in found.items()])
+
+
 def totals(fact: DataFrame) -> DataFrame:
     """One row: fact_rows, successes, failures (0 when none) and null_measure_rows."""
     return fact.agg(

@@ -6,6 +6,9 @@ success.  Files are grouped into commits of ``files_per_commit``; inside a commi
 that per-file rule is computed in one aggregation (the latest file wins per
 grain), which gives exactly the result of loading the files one by one.  Every
 commit records the files it loaded, and a restart skips them.
+
+The files still to load are validated and typed in one pass over the log and stored in one
+partition per commit, so each commit reads only its own lines.
 """
 
 from __future__ import annotations
@@ -13,11 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.operators.dimensions import load_dimension
 from starhouse.operators.facts import grain_rows, lookup_keys, upsert_fact
 from starhouse.operators.validation import ANNOTATED_LOG_SQL, annotate_log, prepare_annotated
 from starhouse.functions.log_fields import is_failure, is_success
-from starhouse.schema import DATE, DEVICE, GRAIN, LOCATION, PLATFORM, Star, empty_star
+from starhouse.plans.loading import write_dimensions
+from starhouse.schema import GRAIN, Star, empty_star
 from starhouse.sources.store import StarStore
 from starhouse.sources.tables import read_log
 from starhouse.sources.workspace import new_run_dir
@@ -45,6 +48,15 @@ def committed_files(store: StarStore) -> DataFrame | None:
     return store.spark.read.parquet(*paths)
 
 
+def stage_by_load(log: DataFrame, names: list[str], files_per_commit: int, path: str) -> DataFrame:
+    """Lines of the files ``names`` with their typed fields and refusal reason, partitioned by the ``load`` they belong to."""
+    numbered = [(name, number // files_per_commit) for number, name in enumerate(names)]
+    loads = log.sparkSession.createDataFrame(numbered, "source_file string, load int")
+    lines = annotate_log(log).select(*log.columns, "event_day", "city", "province", "reason").join(loads, "source_file")
+    lines.write.partitionBy("load").parquet(path)
+    return log.sparkSession.read.parquet(path)
+
+
 def load_files(
     spark: SparkSession, log: DataFrame, store: StarStore, files_per_commit: int = 512, max_commits: int | None = None
 ) -> int:
@@ -58,24 +70,20 @@ def load_files(
         files = files.join(done, "source_file", "left_anti")
     # The file list is one name per delivered file: the driver lists these files anyway.
     names = [r["source_file"] for r in files.orderBy("source_file").collect()]
+    if not names:
+        return 0
+    staged = stage_by_load(log, names, files_per_commit, new_run_dir(spark, "lines_by_load"))
     commits = 0
     for start in range(0, len(names), files_per_commit):
         if max_commits is not None and commits >= max_commits:
             break
         chunk = names[start:start + files_per_commit]
         star = store.read_star() if store.latest_version() is not None else empty_star(spark)
-        chunk_log = log.where(F.col("source_file").isin(chunk))
-        annotated = annotate_log(chunk_log)
         pending = store.begin()
-        pending.write("quarantine", annotated.where(F.col("reason").isNotNull()).select(*log.columns, "reason"))
-        prepared = pending.write("prepared_log", prepare_annotated(annotated, "source_file"))
-        grown = Star(
-            location=pending.write("dim_location", load_dimension(star.location, prepared, LOCATION)),
-            platform=pending.write("dim_platform", load_dimension(star.platform, prepared, PLATFORM)),
-            device=pending.write("dim_device", load_dimension(star.device, prepared, DEVICE)),
-            date=pending.write("dim_date", load_dimension(star.date, prepared, DATE)),
-            fact=star.fact,
-        )
+        lines = staged.where(F.col("load") == start // files_per_commit)
+        pending.write("quarantine", lines.where(F.col("reason").isNotNull()).select(*log.columns, "reason"))
+        prepared = pending.write("prepared_log", prepare_annotated(lines, "source_file"))
+        grown = write_dimensions(pending, star, prepared)
         batch = pending.write("fact_batch", lookup_keys(latest_file_counts(prepared), grown))
         pending.write("fact_usage", upsert_fact(grown, batch))
         pending.write("loaded_files", spark.createDataFrame([(n,) for n in chunk], "source_file string"))

@@ -2,8 +2,8 @@
 
 ``run_load`` writes every output of one batch under a new version of a
 :class:`~starhouse.sources.store.StarStore` and commits it only when all writes
-succeed.  The prepared lines are staged once (six consumers read them); the
-grown dimensions and the fact batch are staged before the upsert, so every
+succeed.  The prepared lines are staged once, and one pass over them yields the members of all
+dimensions; the grown dimensions and the fact batch are staged before the upsert, so every
 later step reads written files instead of recomputing the plan.
 """
 
@@ -15,21 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.operators import reports
-from starhouse.operators.dimensions import load_dimension
-from starhouse.operators.facts import fact_batch, upsert_fact
+from starhouse.operators.dimensions import FIRST_SEQ, first_lines, load_dimension
+from starhouse.operators.facts import fact_batch, fact_with_members, upsert_fact
 from starhouse.operators.quality import reconcile
 from starhouse.operators.validation import annotate_log, prepare_annotated
-from starhouse.schema import DATE, DEVICE, EXPORT_ORDER, LOCATION, PLATFORM, Star, empty_star
+from starhouse.schema import DIMENSIONS, EXPORT_ORDER, Star, empty_star
 from starhouse.plans.log_reports import _FACT_GROUPS_SQL
 from starhouse.plans.log_reports import WITH as _WITH
 from starhouse.sources.csv_files import EXPORT_COLUMNS
-from starhouse.sources.store import StarStore
+from starhouse.sources.store import PendingVersion, StarStore
 from starhouse.sources.tables import materialize, read_log, read_star
 from starhouse.sources.workspace import new_run_dir
 
-STAR_TABLE_NAMES = ("dim_location", "dim_platform", "dim_device", "dim_date", "fact_usage")
-
-
 @dataclass(frozen=True)
 class CommittedLoad:
     store: StarStore
@@ -40,6 +37,31 @@ class CommittedLoad:
     quarantine: DataFrame
 
 
+def write_dimensions(pending: PendingVersion, base: Star, prepared: DataFrame) -> Star:
+    """Write the four dimensions of ``base``, grown by the members of ``prepared``, reading those rows once."""
+    lines = pending.write("first_lines", first_lines(prepared))
+    grown = {spec.name: pending.write(spec.table, load_dimension(
+        base.dimension(spec), lines.where(F.col("dimension") == spec.name), spec, FIRST_SEQ)) for spec in DIMENSIONS}
+    return base.replace(**grown)
+
+
+def write_load(
+    log: DataFrame, pending: PendingVersion, base: Star, keep_failure_only: bool = False, export: bool = True
+) -> CommittedLoad:
+    """Write all tables of :func:`run_load` under ``pending`` without committing them."""
+    annotated = annotate_log(log)
+    pending.write("quarantine", annotated.where(F.col("reason").isNotNull()).select(*log.columns, "reason"))
+    prepared = pending.write("prepared_log", prepare_annotated(annotated))
+    grown = write_dimensions(pending, base, prepared)
+    batch = pending.write("fact_batch", fact_batch(prepared, grown, keep_failure_only))
+    fact = pending.write("fact_usage", upsert_fact(grown, batch))
+    recon = pending.write("reconciliation", reconcile(prepared, batch))
+    if export:
+        # Sorted parts, each with a header line; read in name order they give the export's row order.
+        pending.write_csv("fact_export", batch.select(*EXPORT_COLUMNS).orderBy(*EXPORT_ORDER))
+    return CommittedLoad(pending.store, pending.version, grown.replace(fact=fact), batch, recon, pending.read("quarantine"))
+
+
 def run_load(
     spark: SparkSession,
     log: DataFrame,
@@ -59,30 +81,15 @@ def run_load(
     if base is None:
         base = store.read_star() if store.latest_version() is not None else empty_star(spark)
     pending = store.begin()
-    annotated = annotate_log(log)
-    pending.write("quarantine", annotated.where(F.col("reason").isNotNull()).select(*log.columns, "reason"))
-    prepared = pending.write("prepared_log", prepare_annotated(annotated))
-    grown = Star(
-        location=pending.write("dim_location", load_dimension(base.location, prepared, LOCATION)),
-        platform=pending.write("dim_platform", load_dimension(base.platform, prepared, PLATFORM)),
-        device=pending.write("dim_device", load_dimension(base.device, prepared, DEVICE)),
-        date=pending.write("dim_date", load_dimension(base.date, prepared, DATE)),
-        fact=base.fact,
-    )
-    batch = pending.write("fact_batch", fact_batch(prepared, grown, keep_failure_only))
-    fact = pending.write("fact_usage", upsert_fact(grown, batch))
-    recon = pending.write("reconciliation", reconcile(prepared, batch))
-    if export:
-        # Sorted parts, each with a header line; read in name order they give the export's row order.
-        pending.write_csv("fact_export", batch.select(*EXPORT_COLUMNS).orderBy(*EXPORT_ORDER))
-    version = pending.commit(label)
-    return CommittedLoad(store, version, grown.replace(fact=fact), batch, recon, pending.read("quarantine"))
+    load = write_load(log, pending, base, keep_failure_only, export)
+    pending.commit(label)
+    return load
 
 
-def initial_load(spark: SparkSession, data_dir: str, keep_failure_only: bool = False) -> CommittedLoad:
+def initial_load(spark: SparkSession, data_dir: str, keep_failure_only: bool = False, export: bool = True) -> CommittedLoad:
     """Load a data folder's whole log into an empty star in a fresh store."""
     store = StarStore(spark, new_run_dir(spark, "star"))
-    return run_load(spark, read_log(spark, data_dir), store, empty_star(spark), keep_failure_only, label="initial")
+    return run_load(spark, read_log(spark, data_dir), store, empty_star(spark), keep_failure_only, export, label="initial")
 
 
 def first_load_fact(load: CommittedLoad) -> DataFrame:
@@ -127,21 +134,14 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success and failure totals of the log against the fact batch, as written next to the loaded star."""
-    return initial_load(spark, data_dir).reconciliation
+    return initial_load(spark, data_dir, export=False).reconciliation
 
 
 def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log as one batch into the stored star; every fact row with the members it references."""
     store = StarStore(spark, new_run_dir(spark, "star"))
     load = run_load(spark, read_log(spark, data_dir), store, read_star(spark, data_dir), label="incremental")
-    star = load.star
-    return (
-        star.fact.join(star.location.select("location_id", "city", "province"), "location_id", "left")
-        .join(star.platform.select("platform_id", "platform"), "platform_id", "left")
-        .join(star.device.select("device_id", "device"), "device_id", "left")
-        .select("usage_id", "date_id", "location_id", "platform_id", "device_id", "successes", "failures",
-                "city", "province", "platform", "device")
-    )
+    return fact_with_members(load.star)
 
 
 # The first load written as one SQL statement (DuckDB dialect): member ids are the

@@ -106,30 +106,35 @@ class DimensionSpec:
     """How one dimension is derived from prepared log rows.
 
     ``natural_key`` columns identify a member; ``attributes`` maps each stored
-    attribute to the prepared-log expression whose value on the member's first
-    line (smallest ``seq``) the member keeps forever.
+    attribute to the prepared-log column whose value on the member's first
+    line (smallest ``seq``) the member keeps forever, cast to the stored type.
     """
 
     name: str
     table: str
     id_col: str
     natural_key: tuple[str, ...]
-    attributes: dict[str, str] = field(default_factory=dict)
+    attributes: dict[str, tuple[str, str]] = field(default_factory=dict)
 
     @property
     def columns(self) -> tuple[str, ...]:
         return (self.id_col, *self.natural_key, *self.attributes)
 
+    @property
+    def source_columns(self) -> tuple[str, ...]:
+        """Columns of the prepared log that the dimension reads."""
+        return (*self.natural_key, *(column for column, _ in self.attributes.values()))
+
     def attribute_exprs(self) -> dict[str, Column]:
-        return {name: F.expr(expr) for name, expr in self.attributes.items()}
+        return {name: F.col(column).cast(stored) for name, (column, stored) in self.attributes.items()}
 
 
 LOCATION = DimensionSpec("location", "dim_location", "location_id", ("city", "province"))
 PLATFORM = DimensionSpec(
-    "platform", "dim_platform", "platform_id", ("platform",), {"first_connection": "CAST(success AS STRING)"}
+    "platform", "dim_platform", "platform_id", ("platform",), {"first_connection": ("success", "string")}
 )
-DEVICE = DimensionSpec("device", "dim_device", "device_id", ("device",), {"os": "os"})
-DATE = DimensionSpec("date", "dim_date", "date_id", ("day", "month", "year"), {"quarter": "quarter"})
+DEVICE = DimensionSpec("device", "dim_device", "device_id", ("device",), {"os": ("os", "string")})
+DATE = DimensionSpec("date", "dim_date", "date_id", ("day", "month", "year"), {"quarter": ("quarter", "int")})
 DIMENSIONS = (LOCATION, PLATFORM, DEVICE, DATE)
 
 # Which dimension each fact reference points to.
@@ -165,6 +170,11 @@ class Star:
             "fact_usage": self.fact,
         }
 
+    @classmethod
+    def from_tables(cls, tables: dict[str, DataFrame]) -> "Star":
+        """The star of tables given by their stored names."""
+        return cls(tables["dim_location"], tables["dim_platform"], tables["dim_device"], tables["dim_date"], tables["fact_usage"])
+
     def replace(self, **tables: DataFrame) -> "Star":
         current = {"location": self.location, "platform": self.platform, "device": self.device,
                    "date": self.date, "fact": self.fact}

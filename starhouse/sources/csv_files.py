@@ -65,9 +65,9 @@ def read_drops(spark: SparkSession, path: str, columns: tuple[str, ...] = DROP_C
         )
     )
     is_header = reduce(lambda a, b: a & b, [F.col(f"_c{i}").isin(*columns) for i in range(width)])
-    # One header row per file: a table whose size is the number of files the reader listed.
+    # One header row per file; its measured size decides how it is joined.
     headers = raw.where(is_header).select("_file", *[F.col(f"_c{i}").alias(f"_h{i}") for i in range(width)])
-    lines = raw.where(~is_header).join(F.broadcast(headers), "_file")
+    lines = raw.where(~is_header).join(headers, "_file")
     bound = lines.select(
         "_file", "_block", "_row",
         *[

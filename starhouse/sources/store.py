@@ -5,6 +5,10 @@ appends one row per table to a commit log (itself a Parquet table).  Readers
 follow the commit log, so a load that fails halfway leaves only an unreferenced
 folder and the previous version stays current.  No table is overwritten while a
 plan reads it.  One writer at a time.
+
+A version can hold tables by reference: ``adopt`` takes over tables stored elsewhere,
+and ``keep`` carries unchanged tables of the current version forward.  A load that is
+refused leaves its findings (such as the constraints it would break) in a refusal log.
 """
 
 from __future__ import annotations
@@ -35,10 +39,14 @@ class StarStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits_path = f"{self.root}/_commits"
+        self.refusals_path = f"{self.root}/_refusals"
 
     def _commits(self) -> DataFrame | None:
+        return self._records(self.commits_path)
+
+    def _records(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -82,14 +90,7 @@ class StarStore:
 
     def read_star(self, version: int | None = None) -> Star:
         paths = self.paths(version)
-        read = self.spark.read.parquet
-        return Star(
-            location=read(paths["dim_location"]),
-            platform=read(paths["dim_platform"]),
-            device=read(paths["dim_device"]),
-            date=read(paths["dim_date"]),
-            fact=read(paths["fact_usage"]),
-        )
+        return Star.from_tables({name: self.spark.read.parquet(paths[name]) for name in STAR_TABLES})
 
     def begin(self) -> "PendingVersion":
         """Start a new version; its tables stay invisible until :meth:`PendingVersion.commit`."""
@@ -104,8 +105,20 @@ class StarStore:
             pending.write(name, df)
         return pending.commit(label)
 
-    def _record(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+    def adopt(self, paths: dict[str, str], label: str = "") -> int:
+        """Make tables that are stored elsewhere the next version, without copying them."""
+        pending = self.begin()
+        pending.written.update(paths)
+        return pending.commit(label)
+
+    def refused(self, label: str) -> dict[str, DataFrame]:
+        """What the refused load ``label`` left behind, by table name."""
+        records = self._records(self.refusals_path)
+        rows = [] if records is None else records.where(F.col("label") == label).select("table_name", "path").collect()
+        return {r["table_name"]: self.spark.read.parquet(r["path"]) for r in rows}
+
+    def _record(self, rows: list[tuple], path: str) -> None:
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
 class PendingVersion:
@@ -136,7 +149,16 @@ class PendingVersion:
     def read(self, name: str) -> DataFrame:
         return self.store.spark.read.parquet(self.written[name])
 
+    def keep(self, *names: str) -> None:
+        """Carry tables of the current version forward as they are."""
+        current = self.store.paths()
+        self.written.update({name: current[name] for name in names})
+
     def commit(self, label: str = "") -> int:
         """Make every written table visible at once by appending the version to the commit log."""
-        self.store._record([(self.version, name, path, label) for name, path in self.written.items()])
+        self.store._record([(self.version, name, path, label) for name, path in self.written.items()], self.store.commits_path)
         return self.version
+
+    def refuse(self, label: str, *names: str) -> None:
+        """Give the version up; only the tables ``names`` stay readable, through :meth:`StarStore.refused`."""
+        self.store._record([(self.version, name, self.written[name], label) for name in names], self.store.refusals_path)

@@ -16,15 +16,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starhouse.functions.log_fields import is_failure, is_success
-from starhouse.operators.dimensions import join_null_safe, load_dimension
+from starhouse.functions.log_fields import is_failure, is_success, utc_hour
+from starhouse.operators.dimensions import join_null_safe
 from starhouse.operators.facts import fact_build, grain_rows, lookup_keys
 from starhouse.operators.keys import running_max_before
 from starhouse.operators.log_analytics import LINE_COLUMNS
 from starhouse.operators.reports import ranking_from_fact
 from starhouse.operators.validation import ANNOTATED_LOG_SQL as _LOG_SQL
 from starhouse.operators.validation import annotate_log, prepare_annotated
-from starhouse.schema import DATE, DEVICE, GRAIN, LOCATION, LOG_SCHEMA, PLATFORM, Star, empty_star
+from starhouse.plans.loading import write_dimensions
+from starhouse.schema import GRAIN, LOG_SCHEMA, Star, empty_star
 from starhouse.sources.workspace import new_run_dir
 from starhouse.streaming.epochs import EpochState, run_stream
 
@@ -73,22 +74,16 @@ class StreamingStarLoad:
         if self.state.done(epoch_id):
             return
         annotated = annotate_log(batch)
-        prepared = prepare_annotated(annotated)
         star = self.current_star()
+        pending = self.state.store.begin()
+        pending.write("quarantine", annotated.where(F.col("reason").isNotNull()).select(*batch.columns, "reason"))
+        prepared = pending.write("prepared_log", prepare_annotated(annotated))
+        write_dimensions(pending, star, prepared)
         counts = fact_build(prepared, keep_failure_only=True)
         previous = self.state.latest("grain_counts")
         frames = [counts] if previous is None else [previous, counts]
-        self.state.commit(
-            epoch_id,
-            {
-                "quarantine": annotated.where(F.col("reason").isNotNull()).select(*batch.columns, "reason"),
-                "dim_location": load_dimension(star.location, prepared, LOCATION),
-                "dim_platform": load_dimension(star.platform, prepared, PLATFORM),
-                "dim_device": load_dimension(star.device, prepared, DEVICE),
-                "dim_date": load_dimension(star.date, prepared, DATE),
-                "grain_counts": _sum_counts(frames, GRAIN, ("successes", "failures")),
-            },
-        )
+        pending.write("grain_counts", _sum_counts(frames, GRAIN, ("successes", "failures")))
+        pending.commit(self.state.label(epoch_id))
 
     def fact(self) -> DataFrame:
         """Accumulated counts per grain; only grains with a success, as the load keeps them."""
@@ -344,7 +339,7 @@ class HourlyArrivals:
         if self.state.done(epoch_id):
             return
         counts = annotate_log(batch.withColumn("platform_raw", F.col("platform"))).groupBy(
-            F.date_trunc("hour", "received_at").alias("window_start"), F.col("platform_raw").alias("platform")
+            utc_hour("received_at").alias("window_start"), F.col("platform_raw").alias("platform")
         ).agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).cast("long").alias("valid_lines"))
         self.state.commit(epoch_id, {"counts": counts})
 

@@ -71,3 +71,22 @@ def test_file_load_matches_sql_and_resumes(spark, small_dir):
     assert file_loads.load_files(spark, log, store, files_per_commit=600) >= 1
     assert file_loads.load_files(spark, log, store, files_per_commit=600) == 0
     assert_matches_sql(file_loads.fact_by_grain(store.read_star()), small_dir, file_loads.DAILY_FILE_LOAD_RESUMABLE_SQL)
+
+
+def test_each_commit_reads_only_its_own_lines(spark, small_dir, tmp_path):
+    log = read_log(spark, small_dir)
+    names = [r[0] for r in log.select("source_file").distinct().orderBy("source_file").limit(10).collect()]
+    staged = file_loads.stage_by_load(log, names, 4, str(tmp_path / "staged"))
+    wanted = {(name, number // 4) for number, name in enumerate(names)}
+    assert {(r.source_file, r.load) for r in staged.select("source_file", "load").distinct().collect()} == wanted
+    plan = staged.where("load = 1")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(load" in plan
+
+
+def test_arrival_hours_are_utc_hours_in_any_time_zone(spark, odd_dir):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        starts = ls.stream_hourly_arrivals(spark, odd_dir).selectExpr("unix_seconds(window_start) % 3600").distinct().collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r[0] for r in starts] == [0]
