@@ -19,6 +19,8 @@ from starhouse.llm.selection import select_ids
 from starhouse.llm.text_arrays import RunHashes, Words, mix, slices
 from starhouse.sources.workspace import stage
 
+# Text signed at once; its shingles take up to a hundred times the memory.
+SIGNED_BYTES = 1 << 19
 POSITIONS = 256
 BANDS, BAND_ROWS = 42, 6
 # Each document is first compared with this many leaders, those of most of its bands.
@@ -100,7 +102,7 @@ def _may_be_similar(least_percent: int) -> Column:
 def _signatures(documents: DataFrame, words_per_shingle: int) -> DataFrame:
     """Per document the size of its shingle set, two checksums of the set, its band keys and its sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SIGNED_BYTES):
             elements, first = shingle_sets(batch.column("text"), words_per_shingle)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(elements + np.uint64(seed)), dtype=np.uint64)]) for seed in (7, 11)]
             signature = super_min_hash(elements, first)
@@ -118,27 +120,84 @@ def _signatures(documents: DataFrame, words_per_shingle: int) -> DataFrame:
 
 def _full_sets(documents: DataFrame, ids: DataFrame, words_per_shingle: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SIGNED_BYTES):
             elements, first = shingle_sets(batch.column("text"), words_per_shingle)
-            packed = [elements[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["doc_id", "elements"])
+            lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(elements.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "elements"])
 
-    return select_ids(documents.select("doc_id", "text"), ids).mapInArrow(sets, "doc_id long, elements binary")
+    return select_ids(documents.select("doc_id", "text"), ids).mapInArrow(sets, "doc_id long, elements array<long>")
 
 
-def _confirm(least_percent: int):
-    """Keep pairs whose full sets are similar enough."""
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for one, other in zip(batch.column("elements_a").to_pylist(), batch.column("elements_b").to_pylist()):
-                one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-                both = np.concatenate([one, other])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                kept.append(100 * common >= least_percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-    return confirm
+def _are_similar(least_percent: int) -> Column:
+    """Whether the full sets of documents a and b are similar enough."""
+    common = F.size(F.array_intersect("elements_a", "elements_b"))
+    return (100 + least_percent) * common >= least_percent * (F.size("elements_a") + F.size("elements_b"))
+
+
+class _Families:
+    """Documents that share a band with the same leader but are not all in one group yet.
+
+    Two documents have in common at most the smaller of their numbers of usual elements, those that most of the family
+    holds, plus the unusual elements they share.  So only pairs for which that sum is large enough are compared,
+    and a document that differs from all others is compared with none of them.
+    """
+
+    def __init__(self, members: DataFrame, sets: DataFrame, sketch: DataFrame, least_percent: int, work_dir: str):
+        """``members(family, doc_id)`` and the full ``sets(doc_id, elements)`` must be stored tables."""
+        self.least_percent = least_percent
+        held = members.join(sets, "doc_id").select("family", "doc_id", "elements")
+        sizes = members.groupBy("family").agg(F.count("*").alias("members"))
+        counts = held.select("family", F.explode("elements").alias("element")).groupBy("family", "element").agg(F.count("*").alias("n"))
+        usual = counts.join(sizes, "family").where("2 * n > members").groupBy("family").agg(F.collect_list("element").alias("usual"))
+        none = F.array().cast("array<long>")
+        described = held.join(usual, "family", "left").withColumn("rest", F.array_except("elements", F.coalesce("usual", none))).select(
+            "family", "doc_id", (F.size("elements") - F.size("rest")).alias("inside"), "rest")
+        self.members = stage(described.join(sketch, "doc_id"), f"{work_dir}/families")
+
+    def _with_roots(self, roots: DataFrame) -> DataFrame:
+        return self.members.join(roots.toDF("doc_id", "root"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+
+    def with_most_usual(self, roots: DataFrame) -> DataFrame:
+        """Pairs of each document with the most usual one of its family, if that is in another group."""
+        placed = self._with_roots(roots).select("family", "doc_id", "root", "size", "sketch", "inside")
+        centre = placed.groupBy("family").agg(F.max_by(
+            F.struct(*(F.col(name).alias(f"{name}_b") for name in ("doc_id", "root", "size", "sketch"))),
+            F.struct(F.col("inside") / F.col("size"), "doc_id")).alias("centre")).select("family", "centre.*")
+        pairs = placed.withColumnsRenamed({name: f"{name}_a" for name in ("doc_id", "root", "size", "sketch")}).join(centre, "family")
+        return self._pairs(pairs.where(F.expr("root_a != root_b") & _may_be_similar(self.least_percent)))
+
+    def possible(self, roots: DataFrame) -> DataFrame:
+        """All pairs in different groups that have enough in common for the similarity asked for, or may have."""
+        placed = self._with_roots(roots)
+        # Every such pair has a document outside the family's main group.
+        main = placed.groupBy("family").agg(F.mode("root").alias("main"))
+        placed = placed.join(main, "family")
+        names = ("family", "doc_id", "root", "size", "inside", "sketch")
+        one, other = placed.where("root != main").toDF(*(f"{c}_a" for c in placed.columns)), placed.toDF(*(f"{c}_b" for c in placed.columns))
+        apart = F.expr("family_a = family_b and root_a != root_b") & _may_be_similar(self.least_percent)
+        needed = F.expr(f"{self.least_percent} * (size_a + size_b)")
+        common = F.least("inside_a", "inside_b")
+        usual = one.select(*(f"{c}_a" for c in names)).join(
+            other.select(*(f"{c}_b" for c in names)), apart & ((100 + self.least_percent) * common >= needed))
+        rare = [side.withColumn(f"element_{end}", F.explode(f"rest_{end}")).select(*(f"{c}_{end}" for c in names), f"element_{end}")
+                for side, end in ((one, "a"), (other, "b"))]
+        shared = rare[0].join(rare[1], apart & F.expr("element_a = element_b")).groupBy("family_a", "doc_id_a", "doc_id_b").agg(
+            F.count("*").alias("shared"), F.first(common).alias("common"), F.first(needed).alias("needed"))
+        shared = shared.where((100 + self.least_percent) * (F.col("common") + F.col("shared")) >= F.col("needed"))
+        return self._pairs(usual).unionByName(self._pairs(shared)).distinct()
+
+    def _pairs(self, pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+
+
+def _join_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of every document that is not a root itself, after further ``links``."""
+    for end in "ab":
+        links = links.join(roots.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
+    # Groups found first stand for their documents, so only groups that a later link joins are searched again.
+    merged = component_roots(links)
+    return roots.join(merged.toDF("root", "merged"), "root", "left").select(
+        "node", F.coalesce("merged", "root").alias("root")).unionByName(merged)
 
 
 def near_duplicate_groups(documents: DataFrame, work_dir: str, words_per_shingle: int = 5, least_percent: int = 80) -> DataFrame:
@@ -149,9 +208,9 @@ def near_duplicate_groups(documents: DataFrame, work_dir: str, words_per_shingle
     nothing.  Other columns are ignored.
 
     Documents with equal sets stand for each other.  Each band key has a leader, the same one in most bands of a
-    large group.  Comparing documents with a few leaders first joins nearly all of such a group; then all pairs
-    that share a band and are still in different groups are compared.  Set sizes and sketches rule out dissimilar
-    pairs before their full sets are read.
+    large group.  Comparing documents with a few leaders first joins nearly all of such a group.  Documents that share a band
+    and are still in different groups are then compared as far as they can be similar (see ``_Families``).  Set sizes and
+    sketches rule out dissimilar pairs before their full sets are read.
     """
     signed = stage(_signatures(documents, words_per_shingle), f"{work_dir}/signatures")
     same = ["n_shingles", "sum1", "sum2"]
@@ -171,8 +230,7 @@ def near_duplicate_groups(documents: DataFrame, work_dir: str, words_per_shingle
         sets = stage(_full_sets(documents, ids, words_per_shingle), f"{work_dir}/{label}-sets")
         both = pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("elements_b")), "b").join(
             sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("elements_a")), "a")
-        return stage(both.select("a", "b", "elements_a", "elements_b").mapInArrow(_confirm(least_percent), "a long, b long"),
-                     f"{work_dir}/{label}-links")
+        return stage(both.where(_are_similar(least_percent)).select("a", "b"), f"{work_dir}/{label}-links")
 
     # At most one leader per band, so these lists are short.
     followed = banded.where("leader != doc_id").groupBy("doc_id", "leader").agg(F.count("*").alias("n")).groupBy("doc_id").agg(
@@ -183,20 +241,14 @@ def near_duplicate_groups(documents: DataFrame, work_dir: str, words_per_shingle
     links = confirmed(led.where(_may_be_similar(least_percent)).select("a", "b"), "led")
 
     roots = component_roots(links)
-    placed = banded.select("band", "doc_id").join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "root", F.coalesce("root", "doc_id"))
+    placed = banded.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
     split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-    placed = stage(placed.join(split, "band", "left_semi").join(sketch, "doc_id"), f"{work_dir}/split")
-    placed = placed.select("doc_id", "band", "root", "size", "sketch")
-    one, other = (placed.toDF(end, *(f"{name}_{end}" for name in placed.columns[1:])) for end in "ab")
-    rest = one.join(other, F.expr("band_a = band_b and a < b and root_a != root_b") & _may_be_similar(least_percent)).select("a", "b")
-    bridges = confirmed(rest.distinct(), "rest")
-    for end in "ab":
-        bridges = bridges.join(roots.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end)).drop("root")
-    # Groups found first stand for their documents, so only groups that a later link joins are searched again.
-    merged = component_roots(bridges)
-    groups = roots.join(merged.toDF("root", "merged"), "root", "left").select(
-        F.col("node").alias("class_id"), F.coalesce("merged", "root").alias("root")).unionByName(merged.toDF("class_id", "root"))
+    apart = stage(placed.join(split, "band", "left_semi").select(F.col("leader").alias("family"), "doc_id").distinct(), f"{work_dir}/apart")
+    ids = stage(apart.select("doc_id").distinct(), f"{work_dir}/apart-ids")
+    sets = stage(_full_sets(documents, ids, words_per_shingle), f"{work_dir}/apart-sets")
+    families = _Families(apart, sets, sketch, least_percent, work_dir)
+    roots = stage(_join_groups(roots, confirmed(families.with_most_usual(roots), "usual")), f"{work_dir}/roots")
+    groups = _join_groups(roots, confirmed(families.possible(roots), "possible")).withColumnRenamed("node", "class_id")
     component = F.coalesce("root", "class_id")
     return members.join(groups, "class_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))

@@ -16,7 +16,7 @@ def shingles(text):
     return {tuple(words[i: i + 2]) for i in range(len(words) - 1)} or ({tuple(words)} if words else set())
 
 
-def expected(texts: dict):
+def expected(texts: dict, hot: int = 400):
     sets = {i: shingles(text) for i, text in texts.items()}
     root = {i: i for i in texts}
 
@@ -29,7 +29,7 @@ def expected(texts: dict):
     for i, s in sets.items():
         for shingle in s:
             holders.setdefault(shingle, []).append(i)
-    sharing = {(a, b) for ids in holders.values() if len(ids) < 400 for a, b in combinations(sorted(ids), 2)}
+    sharing = {(a, b) for ids in holders.values() if len(ids) < hot for a, b in combinations(sorted(ids), 2)}
     for a, b in sorted(sharing):
         common = len(sets[a] & sets[b])
         if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
@@ -58,6 +58,23 @@ def test_chains_and_odd_texts(spark, tmp_path):
     assert near_duplicates.near_duplicate_groups(frame.limit(0), str(tmp_path / "b")).count() == 0
 
 
+def test_large_family_of_edited_copies(spark, tmp_path):
+    # Copies of one text and of a shortened version, with few to many changed words.
+    draw = random.Random(6)
+    original = [f"w{i}" for i in range(80)]
+    texts = {}
+    for i in range(400):
+        words = original[: 80 if i % 3 else 55]
+        for _ in range(draw.randrange(0, 9)):
+            words = words[:]
+            words[draw.randrange(len(words))] = f"x{draw.randrange(40)}"
+        texts[i] = " ".join(words)
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(frame, str(tmp_path / "a"), words_per_shingle=2)
+    want = expected(texts, hot=1000)
+    assert {tuple(r) for r in found.collect()} == want and len({row[2] for row in want}) > 20
+
+
 def test_signature_estimates_similarity():
     draw = np.random.default_rng(1)
     for size in (3, 40, 3000):
