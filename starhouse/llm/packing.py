@@ -9,14 +9,14 @@ where the window ends and its rest stays available.  So only a shard's last wind
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,6 +30,8 @@ SHARD_SAMPLE = 256
 # Bits of a place in the order of documents that each of its three parts takes.
 PLACE_BITS = 21
 CACHED_WORDS = 400_000
+# Text tokenized at once.
+TOKENIZED_BYTES = 1 << 20
 QUERY_TERMS = 24
 NEIGHBOURS = 64
 K1, B = 1.2, 0.75
@@ -37,10 +39,15 @@ PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 class _WordNumbers(dict):
-    """Numbers words in the order in which they are first looked up."""
+    """Numbers words in the order in which they are first looked up; ``new`` holds those met since it was last emptied."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
         number = self[word] = len(self)
+        self.new.append(word)
         return number
 
 
@@ -59,7 +66,7 @@ class _WordIds:
 
 
 # A full stop or comma between a letter and white space.
-_CLOSING_MARK = re.compile(rb"([.,])(?<=[a-z].)(?=[ \n])")
+_CLOSING_MARK = r"([a-z])([.,])([ \n])"
 
 
 class WordTokenizer:
@@ -76,20 +83,24 @@ class WordTokenizer:
     def _learn(self) -> None:
         """Find the ids of words that were numbered but not yet encoded."""
         known, older = self._known, self._older
-        new = list(islice(known.number, len(known.first) - 1, None))
+        new, known.number.new = known.number.new, []
         unseen = [word for word in new if word not in older.number]
         encoded = iter(self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False))
         number = older.number.get
         ids, first = older.ids, older.first
         known.add([next(encoded).ids if (n := number(word)) is None else ids[first[n]: first[n + 1]] for word in new])
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end, and the number of ids of each text."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and the number of ids of each text; null is an empty text."""
         if len(self._known.number) > CACHED_WORDS:
             self._known, self._older = _WordIds(), self._known
-        split = [_CLOSING_MARK.sub(rb" \1", text.lower()).replace(b"\n", b" ").decode().split(" ") for text in texts]
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        words = np.fromiter(map(self._known.number.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
+        marked = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), _CLOSING_MARK, r"\1 \2\3")
+        split = pc.split_pattern(pc.replace_substring(marked, "\n", " "), " ")
+        counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
+        # Only the distinct words of the texts are looked up.
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        words = np.fromiter(map(self._known.number.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         self._learn()
         first = self._known.first
         sizes = first[words + 1] - first[words]
@@ -111,8 +122,8 @@ def tokenize_documents(documents: DataFrame, definition: str, window: int, end_i
     """Per document: its number of ids, a checksum of each whole window, and the ids after the last whole window."""
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _word_tokenizer(definition)
-        for batch in slices(batches, "text"):
-            ids, sizes = tokenizer.encode([text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()])
+        for batch in slices(batches, "text", TOKENIZED_BYTES):
+            ids, sizes = tokenizer.encode(batch.column("text"))
             totals, whole, tails = [], [], []
             for text_ids in np.split(ids, np.cumsum(sizes)[:-1]):
                 text_ids = np.append(text_ids, end_id).astype("<u4")

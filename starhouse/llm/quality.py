@@ -134,7 +134,7 @@ def score_quality(documents: DataFrame, model: OrdinalModel) -> DataFrame:
     A null or empty text has no features and gets the probabilities of score zero.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES // 4):
             tails = model.tails(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(tails.sum(axis=1)), pa.array(tails[:, -1])],
@@ -147,7 +147,7 @@ def score_quality(documents: DataFrame, model: OrdinalModel) -> DataFrame:
 def keep_good(documents: DataFrame, model: OrdinalModel, least_top_probability: float) -> DataFrame:
     """Documents whose highest grade is at least that probable, with all their columns."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES // 4):
             yield batch.filter(pa.array(model.tails(batch.column("text"))[:, -1] >= least_top_probability))
 
     return documents.mapInArrow(keep, documents.schema)

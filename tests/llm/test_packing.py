@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -80,3 +81,13 @@ def test_similar_documents_meet_in_many_shards(spark, tmp_path, monkeypatch):
     assert len({s >> 32 for s in sequences}) > 15
     same = [topic == parts[0] for parts in sequences.values() for topic in parts[1:]]
     assert sum(same) > 0.6 * len(same), sum(same) / len(same)
+
+
+def test_word_tokenizer_gives_the_ids_of_the_whole_text():
+    draw = random.Random(8)
+    parts = ["a", "b", "The", "word", "É", "é", "ß", ".", ",", "..", "., ", ". ", ", ", " ", "  ", "\n", ".\n", "\t", "'s", "'", "7", "12", "-", "(", "　", "漢", "😀", "x."]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(30))) for _ in range(4000)] + [None, ""]
+    ids, sizes = packing.WordTokenizer(DEFINITION).encode(pa.array(texts))
+    library = Tokenizer.from_str(DEFINITION)
+    for text, got in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
+        assert got.tolist() == library.encode(text or "", add_special_tokens=False).ids, text
