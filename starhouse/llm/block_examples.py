@@ -45,4 +45,9 @@ LABELLED_PAGES = [
     [("<p>" + _LONG + "</p><p>" + _LONG * 4 + "</p><p>" + _LONG * 3 + "</p>", True),
      ('<div class="comments"><p>' + _LONG + "</p><p>They should have closed them sooner.</p></div>", False)],
     [("<p>" + _LONG + "</p>", True), ("<p>The bridges open again on Monday.</p>", True)],
+    [(_LONG * 3, True)],
+    [("The bridges open again on Monday.", True)],
+    # Outside an article, links as long as a paragraph are still only links to other pages.
+    [("<div><p>" + _LONG * 2 + "</p><p>" + _LONG + "</p></div>", True),
+     ('<div><p><a href="/d">' + _LONG + '</a></p><p><a href="/e">' + _LONG * 2 + '</a></p><p><a href="/f">' + _LONG + "</a></p></div>", False)],
 ]

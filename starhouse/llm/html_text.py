@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,14 +39,18 @@ PART_WORDS = {
     "aside": "aside sidebar complementary ad ads advert adverts advertisement advertising sponsor sponsored promo "
              "promotion cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe signup "
              "login form search related recommended recommendations widget",
-    "comments": "comment comments disqus replies respond reactions discussion",
+    "comments": "comment comments disqus replies respond reactions",
 }
 _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in words.split()}
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[!?][^<>]*>", re.DOTALL)
 _NAMING = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
+# First words of class names that tell what a part contains or lacks, not what it is.
+_ABOUT_CONTENT = ("has", "with", "no", "without")
+# Tags that end an open one of the same name; an open paragraph is ended by every tag that starts a block.
+REPEATABLE = frozenset("li dt dd td th tr option".split())
 
 FEATURES = ("words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after",
             "article", "menu", "frame", "aside", "comments")
@@ -56,22 +61,29 @@ def _part(tag: str, attributes: str) -> str | None:
         part = PART_TAGS[tag]
     else:
         part = None
-    if attributes and tag not in ("html", "body", "article", "main"):
+    if attributes and tag not in ("html", "body", "main"):
         for name, value in _NAMING.findall(attributes):
             if name.lower() in ("hidden", "aria-hidden"):
                 if value.strip("\"'").lower() != "false":
                     return "hidden"
                 continue
-            for word in _WORD.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()):
-                if word in _PART_OF_WORD:
-                    return _PART_OF_WORD[word]
+            for label in re.sub(r"([a-z])([A-Z])", r"\1-\2", value.strip("\"'")).lower().split():
+                # A compound name says what a part is with its last word: a site-footer is a footer.
+                words = _WORD.findall(label)
+                named = _PART_OF_WORD.get(words[-1]) if words and words[0] not in _ABOUT_CONTENT else None
+                if named and (tag != "article" or named == "comments"):
+                    return named
     return part
 
 
-def text_blocks(page: str) -> list[tuple[str, int, set[str]]]:
-    """Blocks of a page in order: text, number of words inside links, and the parts the block stands in."""
-    blocks: list[tuple[str, int, set[str]]] = []
+def text_blocks(page: str) -> list[tuple[str, int, str]]:
+    """Blocks of a page in order: text, number of words inside links, and the innermost part the block stands in.
+
+    An article inside comments is one of them, and nothing shows inside a hidden part.
+    """
+    blocks: list[tuple[str, int, str]] = []
     open_parts: list[tuple[str, str]] = []
+    open_tags: Counter = Counter()
     pieces: list[str] = []
     linked = 0
     in_link = False
@@ -81,13 +93,21 @@ def text_blocks(page: str) -> list[tuple[str, int, set[str]]]:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            blocks.append((text, linked, {part for _, part in open_parts}))
+            blocks.append((text, linked, current()))
         linked = 0
 
+    def current() -> str:
+        return open_parts[-1][1] if open_parts else ""
+
+    def close_part(depth: int) -> None:
+        for name, _ in open_parts[depth:]:
+            open_tags[name] -= 1
+        del open_parts[depth:]
+
     position = 0
     while True:
         token = _TOKEN.search(page, position)
-        if any(part == "hidden" for _, part in open_parts):
+        if current() == "hidden":
             raw = ""
         else:
             raw = page[position: token.start() if token else len(page)]
@@ -109,29 +129,33 @@ def text_blocks(page: str) -> list[tuple[str, int, set[str]]]:
         if tag == "a":
             in_link = not closing
         if closing:
-            for depth in range(len(open_parts) - 1, -1, -1):
-                if open_parts[depth][0] == tag:
-                    del open_parts[depth:]
-                    break
-        elif tag in HIDDEN:
+            if open_tags[tag]:
+                close_part(next(depth for depth in range(len(open_parts) - 1, -1, -1) if open_parts[depth][0] == tag))
+            continue
+        if open_parts and tag not in INLINE and open_parts[-1][0] in ({"p", tag} if tag in REPEATABLE else {"p"}):
+            close_part(len(open_parts) - 1)
+        if tag in HIDDEN:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, position)
             position = end.end() if end else len(page)
         elif tag not in VOID and not attributes.endswith("/"):
             part = _part(tag, attributes)
             # Plain containers are kept too, so that their end tag does not close an outer part.
             if part or tag not in INLINE and tag not in ("p", "li", "td", "tr", "th", "dt", "dd"):
-                open_parts.append((tag, part or ""))
+                outer = current()
+                stays = outer == "hidden" or outer == "comments" and part == "article"
+                open_parts.append((tag, outer if stays or not part else part))
+                open_tags[tag] += 1
     close_block()
     return blocks
 
 
-def block_features(blocks: list[tuple[str, int, set[str]]]) -> np.ndarray:
+def block_features(blocks: list[tuple[str, int, str]]) -> np.ndarray:
     """One row of ``FEATURES`` per block."""
     rows = np.zeros((len(blocks), len(FEATURES)))
-    for row, (text, linked, parts) in zip(rows, blocks):
+    for row, (text, linked, part) in zip(rows, blocks):
         words = len(text.split())
         row[0], row[1] = words, min(1.0, linked / words)
-        row[6:] = [name in parts for name in FEATURES[6:]]
+        row[6:] = [name == part for name in FEATURES[6:]]
     rows[1:, 2:4] = rows[:-1, 0:2]
     rows[:-1, 4:6] = rows[1:, 0:2]
     return rows

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import random
+import time
 
 import pytest
 
@@ -75,3 +76,35 @@ def test_empty_table(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string, captured_at timestamp")
     assert html_text.extract_main_text(pages).count() == 0
     assert warc.archive_pages(pages, str(tmp_path / "empty")).count() == 0
+
+
+def test_markup_that_is_easy_to_misread():
+    tree = html_text.block_classifier()
+    long = "The ferry was late again because the harbour had frozen over in the night. "
+    kept = long.strip()
+    for page, text in [
+        (f'<div class="layout has-sidebar"><article><p>{long}</p></article></div>', kept),
+        (f'<div class="sidebar"><p>{long}</p></div><article><section id="discussion"><p>{long}</p></section></article>', kept),
+        (f'<article><p class="social-history">{long}</p></article>', kept),
+        (f'<article><p class="ad">Buy now<p>{long}<p>{long}</article>', f"{kept}\n{kept}"),
+        (f'<article><p>{long}</p></article><section class="comments"><article class="comment"><p>{long}</p></article></section>', kept),
+        (f'<article><div hidden><article><p>{long}</p></article></div><p>{long}</p></article>', kept),
+        (long * 2, (long * 2).strip()),
+    ]:
+        assert html_text.main_text(page, tree) == text, page
+
+
+def test_tree_looks_at_links():
+    tree = html_text.block_classifier()
+    words = "Forty people came to the meeting about the new road and most of them spoke against it."
+    others = f"<p>{words}</p><p>{words}</p>"
+    assert html_text.main_text(f"<div>{others}</div>", tree) == f"{words}\n{words}"
+    assert html_text.main_text("<div>" + f'<p><a href="/x">{words}</a></p>' * 3 + "</div>", tree) == ""
+
+
+def test_broken_pages_take_linear_time():
+    tree = html_text.block_classifier()
+    start = time.process_time()
+    for piece in ("<a ", "<div>x", "</b><i>", "<p class=ad>", "<li>y"):
+        html_text.main_text(piece * (500_000 // len(piece)), tree)
+    assert time.process_time() - start < 30
