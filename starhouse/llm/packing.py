@@ -9,6 +9,7 @@ where the window ends and its rest stays available.  So only a shard's last wind
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,39 +39,42 @@ K1, B = 1.2, 0.75
 PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
-class _WordNumbers(dict):
-    """Numbers words in the order in which they are first looked up; ``new`` holds those met since it was last emptied."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        number = self[word] = len(self)
-        self.new.append(word)
-        return number
-
-
 class _WordIds:
-    """Token ids of numbered words."""
+    """Token ids of words, kept in arrays; a Python object per word would take ten times the memory."""
 
     def __init__(self):
-        self.number = _WordNumbers()
+        self.words = pa.array([], pa.string())
+        self.uses = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.int32)
         self.first = np.zeros(1, dtype=np.int64)
 
-    def add(self, words: list) -> None:
-        sizes = np.fromiter(map(len, words), np.int64, len(words))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(words), np.int32, sizes.sum())])
+    def add(self, words: pa.Array, ids: list[list[int]]) -> None:
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.words = pa.concat_arrays([self.words, words])
+        self.uses = np.append(self.uses, np.zeros(len(ids), np.int64))
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
 
+    def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the numbered words end to end, and where each word's ids start (one more than words)."""
+        first = self.first[numbers]
+        sizes = self.first[numbers + 1] - first
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        return self.ids[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+    def forget(self, most: int) -> None:
+        """Keep the ``most`` words used most often; earlier uses count half from now on."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:most])
+        self.ids, self.first = self.of(kept)
+        self.words, self.uses = self.words.take(pa.array(kept)), self.uses[kept] // 2
+
 
 # A full stop or comma between a letter and white space.
 _CLOSING_MARK = r"([a-z])([.,])([ \n])"
 
 
 class WordTokenizer:
-    """Token ids of texts, remembering the ids of the words met lately.
+    """Token ids of texts, remembering the ids of frequent words.
 
     For tokenizers that ignore case, drop white space and never join a word with the next or with a
     mark after it, a text's ids are those of its words in order, and most words have been seen before.
@@ -78,34 +82,30 @@ class WordTokenizer:
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._known, self._older = _WordIds(), _WordIds()
-
-    def _learn(self) -> None:
-        """Find the ids of words that were numbered but not yet encoded."""
-        known, older = self._known, self._older
-        new, known.number.new = known.number.new, []
-        unseen = [word for word in new if word not in older.number]
-        encoded = iter(self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False))
-        number = older.number.get
-        ids, first = older.ids, older.first
-        known.add([next(encoded).ids if (n := number(word)) is None else ids[first[n]: first[n + 1]] for word in new])
+        self._known = _WordIds()
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The numbers of distinct words among the known ones, after encoding those not known yet."""
+        known = self._known
+        found = pc.index_in(words, value_set=known.words)
+        unseen = words.filter(pc.is_null(found))
+        numbers = pc.fill_null(found, -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        numbers[numbers < 0] = len(known.words) + np.arange(len(unseen))
+        encoded = self._tokenizer.encode_batch_fast(unseen.to_pylist(), add_special_tokens=False)
+        known.add(unseen, [word.ids for word in encoded])
+        known.uses[numbers] += 1
+        return numbers
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the number of ids of each text; null is an empty text."""
-        if len(self._known.number) > CACHED_WORDS:
-            self._known, self._older = _WordIds(), self._known
+        if len(self._known.words) > CACHED_WORDS:
+            self._known.forget(CACHED_WORDS // 2)
         marked = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), _CLOSING_MARK, r"\1 \2\3")
         split = pc.split_pattern(pc.replace_substring(marked, "\n", " "), " ")
         counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
         # Only the distinct words of the texts are looked up.
         coded = split.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        words = np.fromiter(map(self._known.number.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
-        self._learn()
-        first = self._known.first
-        sizes = first[words + 1] - first[words]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self._known.ids[np.repeat(first[words] - ends[:-1], sizes) + np.arange(ends[-1])]
+        ids, ends = self._known.of(self._numbers(coded.dictionary.cast(pa.string()))[coded.indices.to_numpy()])
         return ids, np.diff(np.concatenate([[0], ends[np.cumsum(counts)]]))
 
 
@@ -121,6 +121,8 @@ def _crc(ids: np.ndarray) -> int:
 def tokenize_documents(documents: DataFrame, definition: str, window: int, end_id: int) -> DataFrame:
     """Per document: its number of ids, a checksum of each whole window, and the ids after the last whole window."""
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core; more threads would only wait for it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = _word_tokenizer(definition)
         for batch in slices(batches, "text", TOKENIZED_BYTES):
             ids, sizes = tokenizer.encode(batch.column("text"))
