@@ -1,7 +1,7 @@
 """Graded text quality: ordinal regression with cumulative links on hashed text features.
 
-All grades share one weight vector.  A text's score is the sum of its features' weights
-over the root of their number, so that a few telling words count in a long text too, and ordered thresholds cut the score into grades: P(grade > j) = sigmoid(score - threshold_j).
+All grades share one weight vector.  A text's score is the sum of its distinct features' weights,
+and ordered thresholds cut the score into grades: P(grade > j) = sigmoid(score - threshold_j).
 From these follow the expected grade and the tail probability by which texts are selected.
 """
 
