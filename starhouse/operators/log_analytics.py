@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.log_fields import is_failure, is_success, missing_to_null, utc_day
@@ -21,6 +21,20 @@ from starhouse.schema import DIMENSIONS, DimensionSpec, Star
 LINE_COLUMNS = ("source_file", "received_at", "event_date", "locality", "platform", "device", "os", "success")
 
 
+# Two 64-bit hashes of those columns, which stand for a whole line where lines are compared.
+LINE_HASHES = ("_line_hash", "_line_hash_back")
+
+
+def line_hashes() -> list[Column]:
+    """Both ``LINE_HASHES``: equal for equal lines, null equal to null, and for no others short of a 128-bit collision.
+
+    Comparing them takes a fraction of the memory and shuffle that the texts take.
+    """
+    # Hashing skips nulls, so it must be told where they are.
+    parts = [part for c in LINE_COLUMNS for part in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(*parts).alias(LINE_HASHES[0]), F.xxhash64(*reversed(parts)).alias(LINE_HASHES[1])]
+
+
 def success_counts() -> list:
     return [
         F.count_if(is_success("success")).cast("long").alias("successes"),
@@ -149,9 +163,10 @@ def late_lines(prepared_with_arrival: DataFrame, max_lag_days: int = 7) -> DataF
 
 def duplicate_lines(log: DataFrame) -> DataFrame:
     """Lines equal to an earlier line in every column but seq: seq and first_seq of the first copy."""
+    lines = log.select("seq", *line_hashes())
     # Counted with partial aggregation, so a line that fills much of the log costs one row per task.
-    repeated = log.groupBy(*LINE_COLUMNS).agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
-    return join_null_safe(log, repeated, LINE_COLUMNS).select("seq", "first_seq").where("seq > first_seq")
+    repeated = lines.groupBy(*LINE_HASHES).agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    return lines.join(repeated, list(LINE_HASHES)).select("seq", "first_seq").where("seq > first_seq")
 
 
 def source_file_summary(log: DataFrame) -> DataFrame:

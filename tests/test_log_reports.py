@@ -1,5 +1,6 @@
 import pytest
 
+from starhouse.operators import log_analytics as la
 from starhouse.plans import log_reports as lr
 from tests.helpers import assert_matches_sql
 
@@ -64,3 +65,21 @@ def test_locality_variants_match_plain_python(spark, odd_dir):
     expected = sorted((n, v, counts[v]) for n, vs in groups.items() if len(vs) >= 2 for v in vs)
     got = sorted(tuple(r) for r in lr.locality_spelling_variants(spark, odd_dir).collect())
     assert got == expected
+
+
+def line_log(spark):
+    columns = "seq long, source_file string, received_at timestamp, event_date string, locality string, platform string, device string, os string, success int"
+    lines = [("x", None), (None, "x"), ("x", None), ("x", "x")]
+    return spark.createDataFrame([(n, "a.csv", None, "2024-01-05", "Roma", *line, "OS", 1) for n, line in enumerate(lines, 1)], columns)
+
+
+def grouped_texts(df):
+    """Whether lines are grouped or joined by their texts."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return [step for step in plan.splitlines() if ("Aggregate [" in step or "Join " in step) and "locality" in step.split("], [")[0]]
+
+
+def test_duplicate_lines_are_compared_without_their_texts(spark):
+    found = la.duplicate_lines(line_log(spark))
+    assert [tuple(r) for r in found.collect()] == [(3, 1)]
+    assert not grouped_texts(found)
