@@ -171,20 +171,20 @@ def duplicate_lines(log: DataFrame) -> DataFrame:
 
 def source_file_summary(log: DataFrame) -> DataFrame:
     """Per source file: lines, invalid and repeated lines, seq range and arrival window."""
-    # Equal lines are valid or not alike, so one row per distinct line with its copies is enough.
-    distinct = log.groupBy(*LINE_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_copies"), F.min("seq").alias("_first"), F.max("seq").alias("_last")
-    )
-    refused = F.when(F.col("reason").isNotNull(), F.col("_copies")).otherwise(0)
-    return annotate_log(distinct).groupBy("source_file").agg(
-        F.sum("_copies").alias("lines"),
-        F.sum(refused).alias("invalid_lines"),
-        F.sum(F.col("_copies") - 1).alias("repeated_lines"),
-        F.min("_first").alias("first_seq"),
-        F.max("_last").alias("last_seq"),
+    files = annotate_log(log).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("invalid_lines"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
+    copies = log.select("source_file", *line_hashes()).groupBy("source_file", *LINE_HASHES).agg(F.count(F.lit(1)).alias("_copies"))
+    repeats = copies.where("_copies > 1").groupBy("source_file").agg(F.sum(F.col("_copies") - 1).alias("_repeats"))
+    return join_null_safe(files, repeats, ("source_file",), "left").select(
+        "source_file", "lines", "invalid_lines", F.coalesce("_repeats", F.lit(0)).alias("repeated_lines"),
+        "first_seq", "last_seq", "first_received", "last_received",
+    )
 
 
 def quarantine_summary(log: DataFrame) -> DataFrame:

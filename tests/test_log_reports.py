@@ -83,3 +83,9 @@ def test_duplicate_lines_are_compared_without_their_texts(spark):
     found = la.duplicate_lines(line_log(spark))
     assert [tuple(r) for r in found.collect()] == [(3, 1)]
     assert not grouped_texts(found)
+
+
+def test_file_summary_counts_repeats_without_the_texts(spark):
+    found = la.source_file_summary(line_log(spark))
+    assert [(r.lines, r.invalid_lines, r.repeated_lines) for r in found.collect()] == [(4, 0, 1)]
+    assert not grouped_texts(found)
