@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starhouse.functions.log_fields import missing_to_null
-from starhouse.operators.keys import with_positions
+from starhouse.sources.workspace import new_run_dir, stage
 
 EXPORT_COLUMNS = (
     "device", "city", "province", "quarter", "platform",
@@ -64,12 +64,18 @@ def read_drops(spark: SparkSession, path: str, columns: tuple[str, ...] = DROP_C
             F.monotonically_increasing_id().alias("_row"),
         )
     )
+    # Kept as read, so that every later step sees the same splits and row numbers.
+    raw = stage(raw, new_run_dir(spark, "drops"))
     is_header = reduce(lambda a, b: a & b, [F.col(f"_c{i}").isin(*columns) for i in range(width)])
-    # One header row per file; its measured size decides how it is joined.
     headers = raw.where(is_header).select("_file", *[F.col(f"_c{i}").alias(f"_h{i}") for i in range(width)])
-    lines = raw.where(~is_header).join(headers, "_file")
-    bound = lines.select(
-        "_file", "_block", "_row",
+    # One row per split of a file: its header, and how many lines come before it.  The measured size decides how it is joined.
+    splits = raw.where(~is_header).groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines")
+    splits = stage(splits.join(headers, "_file"), new_run_dir(spark, "drop-splits"))
+    lines = raw.where(~is_header).join(splits, ["_file", "_block"])
+    numbered = lines.select(
+        "_file", (F.col("_before") + F.col("_row") - F.col("_first") + 1).alias("seq"),
         *[
             reduce(
                 lambda acc, i: acc.when(F.col(f"_h{i}") == name, F.col(f"_c{i}")),
@@ -79,7 +85,6 @@ def read_drops(spark: SparkSession, path: str, columns: tuple[str, ...] = DROP_C
             for name in columns
         ],
     )
-    numbered = with_positions(bound, ["_file", "_block", "_row"], "seq")
     return numbered.select(
         "seq", F.regexp_extract("_file", r"([^/]*)$", 1).alias("file_name"),
         *[missing_to_null(c).alias(c) for c in columns],
