@@ -9,6 +9,8 @@ with one row per partition.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,14 @@ def _partition_count(df: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def in_even_tasks(df: DataFrame, *keys: str, rows_per_task: int = 1_000_000) -> DataFrame:
+    """``df`` dealt by ``keys`` to so many tasks that none gets much more than ``rows_per_task`` rows, whatever its size.
+
+    The keys must tell rows apart, or the tasks are not even.
+    """
+    return df.repartition(max(_partition_count(df), math.ceil(df.count() / rows_per_task)), *keys)
+
+
 def with_positions(df: DataFrame, order: list[Column | str], name: str, base: Column | int = 0) -> DataFrame:
     """Add ``name`` = ``base`` + 1-based position of each row in ascending ``order``.
 

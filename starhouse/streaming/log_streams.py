@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.log_fields import is_failure, is_success, utc_hour
 from starhouse.operators.dimensions import join_null_safe
 from starhouse.operators.facts import fact_build, grain_rows, lookup_keys
-from starhouse.operators.keys import running_max_before
+from starhouse.operators.keys import in_even_tasks, running_max_before
 from starhouse.operators.log_analytics import LINE_COLUMNS
 from starhouse.operators.reports import ranking_from_fact
 from starhouse.operators.validation import ANNOTATED_LOG_SQL as _LOG_SQL
@@ -191,7 +191,8 @@ class DistinctLines:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         if self.state.done(epoch_id):
             return
-        firsts = batch.groupBy(*LINE_COLUMNS).agg(F.min("seq").alias("seq"))
+        # Nearly every line is distinct: dealt to enough tasks first, no task holds more than its share.
+        firsts = in_even_tasks(batch, *LINE_COLUMNS).groupBy(*LINE_COLUMNS).agg(F.min("seq").alias("seq"))
         seen = self.state.all("distinct_lines")
         fresh = firsts if seen is None else join_null_safe(firsts, seen.select(*LINE_COLUMNS), LINE_COLUMNS, "left_anti")
         self.state.commit(epoch_id, {"distinct_lines": fresh.select(*LOG_SCHEMA.fieldNames())})

@@ -3,6 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from starhouse.operators import keys as keys_module
 from starhouse.plans import file_loads, loading
 from starhouse.plans.log_reports import FACT_BUILD_SQL
 from starhouse.sources.store import StarStore
@@ -90,3 +91,18 @@ def test_arrival_hours_are_utc_hours_in_any_time_zone(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert [r[0] for r in starts] == [0]
+
+
+def test_distinct_lines_are_dealt_by_their_number(spark, small_dir, monkeypatch, tmp_path):
+    parts = []
+
+    def in_small_tasks(df, *keys):
+        parts.append(keys_module.in_even_tasks(df, *keys, rows_per_task=200))
+        return parts[-1]
+
+    monkeypatch.setattr(ls, "in_even_tasks", in_small_tasks)
+    log = read_log(spark, small_dir)
+    job = ls.DistinctLines(spark, str(tmp_path))
+    job(log, 0)
+    assert parts[0].rdd.getNumPartitions() == -(-log.count() // 200)
+    assert_matches_sql(job.lines(), small_dir, ls.STREAM_DEDUP_LINES_SQL)
