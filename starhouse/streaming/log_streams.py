@@ -226,22 +226,19 @@ class FileIngest:
         if self.state.done(epoch_id):
             return
         taken = self.state.all("taken")
-        fresh = batch.dropDuplicates(["source_file", "seq"])
+        fresh = in_even_tasks(batch, "source_file", "seq").dropDuplicates(["source_file", "seq"])
         if taken is not None:
-            fresh = fresh.join(taken, ["source_file", "seq"], "left_anti")
-        annotated = annotate_log(fresh)
-        self.state.commit(
-            epoch_id,
-            {
-                "taken": annotated.select("source_file", "seq"),
-                "prepared_log": prepare_annotated(annotated),
-                "quarantine": annotated.where(F.col("reason").isNotNull()).select(*batch.columns, "reason"),
-                "file_counts": annotated.groupBy("source_file").agg(
-                    F.count_if(F.col("reason").isNull()).cast("long").alias("loaded_lines"),
-                    F.count_if(F.col("reason").isNotNull()).cast("long").alias("quarantined_lines"),
-                ),
-            },
-        )
+            fresh = fresh.join(taken.select("source_file", "seq"), ["source_file", "seq"], "left_anti")
+        pending = self.state.store.begin()
+        # Written once with their typed fields; the other tables are read from there.
+        lines = pending.write("taken", annotate_log(fresh).select(*batch.columns, "event_day", "city", "province", "reason"))
+        pending.write("prepared_log", prepare_annotated(lines))
+        pending.write("quarantine", lines.where(F.col("reason").isNotNull()).select(*batch.columns, "reason"))
+        pending.write("file_counts", lines.groupBy("source_file").agg(
+            F.count_if(F.col("reason").isNull()).cast("long").alias("loaded_lines"),
+            F.count_if(F.col("reason").isNotNull()).cast("long").alias("quarantined_lines"),
+        ))
+        pending.commit(self.state.label(epoch_id))
 
     def file_counts(self) -> DataFrame:
         return _sum_counts([self.state.all("file_counts")], ("source_file",), ("loaded_lines", "quarantined_lines"))

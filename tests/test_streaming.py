@@ -106,3 +106,11 @@ def test_distinct_lines_are_dealt_by_their_number(spark, small_dir, monkeypatch,
     job(log, 0)
     assert parts[0].rdd.getNumPartitions() == -(-log.count() // 200)
     assert_matches_sql(job.lines(), small_dir, ls.STREAM_DEDUP_LINES_SQL)
+
+
+def test_ingest_writes_each_line_once_and_derives_the_rest(spark, small_dir, tmp_path):
+    job = ls.FileIngest(spark, str(tmp_path))
+    job(read_log(spark, small_dir), 0)
+    taken = job.state.all("taken")
+    assert taken.where("reason IS NULL").count() == job.state.all("prepared_log").count()
+    assert taken.where("reason IS NOT NULL").count() == job.state.all("quarantine").count()
