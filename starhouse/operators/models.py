@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.operators.keys import in_even_tasks
+from starhouse.sources.workspace import new_run_dir, stage
 from starhouse.functions.log_fields import is_failure, is_success
 
 # Attributes a connection attempt is described by, for the success model.
@@ -39,6 +41,9 @@ def failure_predictor(prepared: DataFrame, cutoff: str = "2025-01-01", score_unt
     rows = success_model_rows(prepared)
     train = rows.where(F.col("event_day") < F.lit(cutoff).cast("date"))
     scored = rows.where((F.col("event_day") >= F.lit(cutoff).cast("date")) & (F.col("event_day") < F.lit(score_until).cast("date")))
+    # The fit reads the attempts many times, each task its whole share at once: prepare them once, in even shares.
+    train = stage(train.select("seq", "label", *CATEGORICAL_FEATURES), new_run_dir(prepared.sparkSession, "attempts"))
+    train = in_even_tasks(train, "seq")
     hasher = FeatureHasher(inputCols=list(CATEGORICAL_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
     model = Pipeline(stages=[hasher, LogisticRegression(regParam=reg_param, maxIter=50)]).fit(train)
     return model.transform(scored).select("seq", vector_to_array("probability")[1].alias("p_success"))

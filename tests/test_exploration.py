@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from starhouse.operators import models
 from starhouse.operators.models import area_under_roc
 from starhouse.plans import exploration as ex
 from starhouse.plans.log_reports import WITH, prepared_log
@@ -94,3 +95,15 @@ def test_clusters_and_forecast_cover_every_key(spark, small_dir):
     _, platforms = duck(small_dir, WITH + "SELECT count(DISTINCT platform) FROM prepared WHERE event_day IS NOT NULL")
     assert forecast.count() == platforms[0][0]
     assert forecast.where("forecast_attempts < 0 OR forecast_attempts IS NULL").count() == 0
+
+
+def test_training_rows_are_dealt_evenly(spark, small_dir, monkeypatch):
+    parts, fit = [], models.LogisticRegression.fit
+
+    def watched_fit(self, data, *args):
+        parts.append(data.rdd.getNumPartitions())
+        return fit(self, data, *args)
+
+    monkeypatch.setattr(models.LogisticRegression, "fit", watched_fit)
+    ex.failure_predictor(spark, small_dir)
+    assert parts == [8]
