@@ -9,15 +9,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.stat import Summarizer
-from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starhouse.functions.log_fields import is_failure, is_success
 from starhouse.operators.keys import in_even_tasks
 from starhouse.sources.workspace import new_run_dir, stage
-from starhouse.functions.log_fields import is_failure, is_success
 
 # Attributes a connection attempt is described by, for the success model.
 CATEGORICAL_FEATURES = ("platform", "device", "os", "city", "province", "month", "quarter")
@@ -41,10 +40,10 @@ def failure_predictor(prepared: DataFrame, cutoff: str = "2025-01-01", score_unt
     rows = success_model_rows(prepared)
     train = rows.where(F.col("event_day") < F.lit(cutoff).cast("date"))
     scored = rows.where((F.col("event_day") >= F.lit(cutoff).cast("date")) & (F.col("event_day") < F.lit(score_until).cast("date")))
+    hasher = FeatureHasher(inputCols=list(CATEGORICAL_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
     # The fit reads the attempts many times, each task its whole share at once: prepare them once, in even shares.
     train = stage(train.select("seq", "label", *CATEGORICAL_FEATURES), new_run_dir(prepared.sparkSession, "attempts"))
     train = in_even_tasks(train, "seq")
-    hasher = FeatureHasher(inputCols=list(CATEGORICAL_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
     model = Pipeline(stages=[hasher, LogisticRegression(regParam=reg_param, maxIter=50)]).fit(train)
     return model.transform(scored).select("seq", vector_to_array("probability")[1].alias("p_success"))
 
@@ -71,13 +70,17 @@ def location_profiles(prepared: DataFrame) -> DataFrame:
     counts = prepared.where(F.col("city").isNotNull() & F.col("province").isNotNull()).groupBy("city", "province", "platform").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(failed).alias("failures"),
         F.count_if(failed | is_success("success")).alias("attempts"))
-    # Platforms are a small fixed set, which the indexer may list.
-    indexer = StringIndexer(inputCol="platform", outputCol="_index", handleInvalid="keep", stringOrderType="alphabetAsc")
-    encoder = OneHotEncoder(inputCol="_index", outputCol="_platform", dropLast=False)
-    encoded = Pipeline(stages=[indexer, encoder]).fit(counts).transform(counts)
-    return encoded.groupBy("city", "province").agg(
+    # The models read the profiles many times, so the log is counted once.
+    counts = stage(counts, new_run_dir(prepared.sparkSession, "location-counts"))
+    # Platforms are a small fixed set, which the indexer may list; lines without one come last.
+    indexer = StringIndexer(inputCol="platform", outputCol="_index", handleInvalid="keep", stringOrderType="alphabetAsc").fit(counts)
+    places = F.sequence(F.lit(0), F.lit(len(indexer.labels)))
+    per_location = indexer.transform(counts).groupBy("city", "province").agg(
         F.sum("lines").alias("lines"), (F.sum("failures") / F.greatest(F.sum("attempts"), F.lit(1))).alias("failure_rate"),
-        Summarizer.mean(F.col("_platform"), F.col("lines").cast("double")).alias("platform_mix"))
+        F.map_from_entries(F.collect_list(F.struct(F.col("_index").cast("int"), "lines"))).alias("_by_platform"))
+    shares = F.transform(places, lambda i: F.coalesce(F.try_element_at("_by_platform", i), F.lit(0)) / F.col("lines"))
+    profiles = per_location.select("city", "province", "lines", "failure_rate", array_to_vector(shares).alias("platform_mix"))
+    return stage(profiles, new_run_dir(prepared.sparkSession, "location-profiles"))
 
 
 def location_profile_clusters(prepared: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

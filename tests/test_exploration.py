@@ -97,6 +97,13 @@ def test_clusters_and_forecast_cover_every_key(spark, small_dir):
     assert forecast.where("forecast_attempts < 0 OR forecast_attempts IS NULL").count() == 0
 
 
+def test_location_profiles_are_stored_before_the_models_read_them(spark, small_dir):
+    profiles = models.location_profiles(prepared_log(spark, small_dir))
+    assert profiles.inputFiles() and not [f for f in profiles.inputFiles() if "connection_log" in f]
+    mixes = [r.platform_mix.toArray().sum() for r in profiles.collect()]
+    assert mixes == pytest.approx([1.0] * len(mixes))
+
+
 def test_training_rows_are_dealt_evenly(spark, small_dir, monkeypatch):
     parts, fit = [], models.LogisticRegression.fit
 
