@@ -2,10 +2,12 @@
 
 Files are loaded in name order, each as its own batch with upsert semantics:
 a grain's measures are replaced by its counts in the latest file where it had a
-success.  Files are grouped into commits of ``files_per_commit``; inside a commit
+success.  Files are grouped into commits of at least ``files_per_commit``; inside a commit
 that per-file rule is computed in one aggregation (the latest file wins per
 grain), which gives exactly the result of loading the files one by one.  Every
-commit records the files it loaded, and a restart skips them.
+commit records the files it loaded, and a restart skips them.  As every commit writes the
+whole star anew, one run makes at most ``MOST_COMMITS``, so that its work grows with the log
+only; a stop loses at most that share of it.
 
 The files still to load are validated and typed in one pass over the log and stored in one
 partition per commit, so each commit reads only its own lines.
@@ -13,6 +15,8 @@ partition per commit, so each commit reads only its own lines.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +29,8 @@ from starhouse.sources.store import StarStore
 from starhouse.sources.tables import read_log
 from starhouse.sources.workspace import new_run_dir
 
+MOST_COMMITS = 8
+
 
 def latest_file_counts(prepared_with_file: DataFrame) -> DataFrame:
     """Per grain, its counts within the last file (by name) in which it had a success."""
@@ -52,7 +58,9 @@ def stage_by_load(log: DataFrame, names: list[str], files_per_commit: int, path:
     """Lines of the files ``names`` with their typed fields and refusal reason, partitioned by the ``load`` they belong to."""
     numbered = [(name, number // files_per_commit) for number, name in enumerate(names)]
     loads = log.sparkSession.createDataFrame(numbered, "source_file string, load int")
-    lines = annotate_log(log).select(*log.columns, "event_day", "city", "province", "reason").join(loads, "source_file")
+    lines = annotate_log(log).select(*log.columns, "event_day", "city", "province", "reason")
+    # One short row per delivered file goes to every task, and the log is not shuffled.
+    lines = lines.join(F.broadcast(loads), "source_file")
     lines.write.partitionBy("load").parquet(path)
     return log.sparkSession.read.parquet(path)
 
@@ -72,6 +80,7 @@ def load_files(
     names = [r["source_file"] for r in files.orderBy("source_file").collect()]
     if not names:
         return 0
+    files_per_commit = max(files_per_commit, math.ceil(len(names) / MOST_COMMITS))
     staged = stage_by_load(log, names, files_per_commit, new_run_dir(spark, "lines_by_load"))
     commits = 0
     for start in range(0, len(names), files_per_commit):

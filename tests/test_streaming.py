@@ -93,6 +93,17 @@ def test_arrival_hours_are_utc_hours_in_any_time_zone(spark, odd_dir):
     assert [r[0] for r in starts] == [0]
 
 
+def test_a_run_makes_few_commits_however_many_files_there_are(spark, tmp_path):
+    files = spark.range(9).selectExpr(
+        "id + 1 AS seq", "concat('day', id, '.csv') AS source_file", "timestamp_seconds(id) AS received_at",
+        "'2024-01-05' AS event_date", "'Roma, Lazio' AS locality", "'TV' AS platform", "'Box' AS device", "'OS' AS os",
+        "1 AS success")
+    store = StarStore(spark, str(tmp_path / "store"))
+    assert file_loads.load_files(spark, files, store, files_per_commit=1) <= file_loads.MOST_COMMITS
+    assert file_loads.committed_files(store).count() == 9
+    assert [tuple(r) for r in file_loads.fact_by_grain(store.read_star()).collect()] == [(1, "Roma", "Lazio", "TV", "Box", 1, 0)]
+
+
 def test_distinct_lines_are_dealt_by_their_number(spark, small_dir, monkeypatch, tmp_path):
     parts = []
 
