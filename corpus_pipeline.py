@@ -21,7 +21,7 @@ from starhouse.sources.workspace import new_run_dir, stage
 
 
 # Texts sent to Python at once.  A task holds several copies of a batch, inside and outside the JVM.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 

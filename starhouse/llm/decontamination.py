@@ -23,6 +23,8 @@ LEAST_MATCH = 3
 LEAST_COVERAGE = 0.8
 # Passages are searched for in blocks of about this many bytes, so that one block fits in every task.
 BLOCK_BYTES = 16 << 20
+# Text searched at once; the hashes of its words and runs take up to a hundred times the memory.
+SEARCHED_BYTES = 1 << 18
 
 
 class Passages:
@@ -118,6 +120,18 @@ def _coverage(words: Words, passages: Passages, least_coverage: float) -> Iterat
                 yield int(text[first]), int(owner[first]), share
 
 
+def _search(batches: Iterator[pa.RecordBatch], passages: Passages, least_coverage: float) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``item_id`` and ``coverage`` of every pair that reaches ``least_coverage``."""
+    for batch in slices(batches, "text", SEARCHED_BYTES):
+        ids = batch.column("doc_id").to_pylist()
+        hits = [(ids[text], passages.ids[item], share)
+                for text, item, share in _coverage(Words(batch.column("text"), plain=True), passages, least_coverage)]
+        columns = list(zip(*hits)) or [[], [], []]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
+            ["doc_id", "item_id", "coverage"])
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """Documents that hold at least ``least_coverage`` of a benchmark passage.
 
@@ -134,14 +148,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, least_coverage: fl
         passages = Passages(rows["item_id"].to_pylist(), texts)
 
         def search(batches: Iterator[pa.RecordBatch], passages: Passages = passages) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
-                ids = batch.column("doc_id").to_pylist()
-                hits = [(ids[text], passages.ids[item], share)
-                        for text, item, share in _coverage(Words(batch.column("text"), plain=True), passages, least_coverage)]
-                columns = list(zip(*hits)) or [[], [], []]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
-                    ["doc_id", "item_id", "coverage"])
+            return _search(batches, passages, least_coverage)
 
         hits = documents.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, coverage double")
         found = hits if found is None else found.unionByName(hits)

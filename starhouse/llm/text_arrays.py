@@ -101,6 +101,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLIC
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(group)) + 1, [batch.num_rows]])
         for start, end in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(int(start), int(end - start))
+    # Python workers live on for other tasks, which should not start with the memory that Arrow keeps in reserve.
+    pa.default_memory_pool().release_unused()
 
 
 class Words:

@@ -1,6 +1,8 @@
+import tracemalloc
+
 import pyarrow as pa
 
-from starhouse.llm import decontamination
+from starhouse.llm import decontamination, text_arrays
 from starhouse.llm.jobs import leaked_passages
 
 PASSAGE = " ".join(f"w{i}" for i in range(40))
@@ -34,6 +36,18 @@ def test_short_pieces_of_a_passage_count(spark):
     assert find(spark, texts, items=[(1, " ".join(words))]) == {0: ([1], 1.0), 1: ([1], round(16 / 17, 3))}
 
 
+def test_memory_does_not_grow_with_the_batch():
+    passages = decontamination.Passages([1], pa.array([PASSAGE]))
+    batch = pa.record_batch([pa.array(range(400), pa.int64()), pa.array(["some other words " * 600 + PASSAGE] * 400)], ["doc_id", "text"])
+    text_arrays._powers.cache_clear()
+    tracemalloc.start()
+    found = sum(part.num_rows for part in decontamination._search(iter([batch]), passages, 0.8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 400
+    assert peak < 50_000_000
+
+
 def test_tiles_do_not_overlap():
     # The longest match takes words 0-9; what the second one has left over is long enough, the third's is not.
     assert decontamination.tile([(10, 0, 0), (9, 6, 50), (6, 5, 80)], 20, 5) == 15
