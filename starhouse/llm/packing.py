@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starhouse.llm.text_arrays import mix, slices
+from starhouse.llm.text_arrays import RunHashes, byte_values, mix, slices, utf8_arrays
 from starhouse.sources.workspace import stage
 
 SHARD_TOKENS = 2 << 20
@@ -40,19 +40,35 @@ PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 
 
 class _WordIds:
-    """Token ids of words, kept in arrays; a Python object per word would take ten times the memory."""
+    """Token ids of words, kept in arrays; a Python object per word would take ten times the memory.
+
+    Words are looked up by their hashes, which stay sorted, and then compared themselves.
+    """
 
     def __init__(self):
-        self.words = pa.array([], pa.string())
-        self.uses = np.zeros(0, dtype=np.int64)
+        # The empty word has no ids.
+        self.words = pa.array([""])
+        self.uses = np.zeros(1, dtype=np.int32)
         self.ids = np.zeros(0, dtype=np.int32)
-        self.first = np.zeros(1, dtype=np.int64)
-
-    def add(self, words: pa.Array, ids: list[list[int]]) -> None:
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.first = np.zeros(2, dtype=np.int64)
+        self.hashes = _word_hashes(self.words)
+        self.numbers = np.zeros(1, dtype=np.int32)
+
+    def find(self, words: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, or -1 if it is not known."""
+        numbers = self.numbers[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)]
+        same = pc.equal(self.words.take(pa.array(numbers)), words).to_numpy(zero_copy_only=False)
+        return np.where(same, numbers, -1)
+
+    def add(self, words: pa.Array, hashes: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Number new words in their order; ``ids`` holds the ids of all of them end to end."""
+        order = np.argsort(hashes)
+        places = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, places, hashes[order])
+        self.numbers = np.insert(self.numbers, places, len(self.words) + order)
         self.words = pa.concat_arrays([self.words, words])
-        self.uses = np.append(self.uses, np.zeros(len(ids), np.int64))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())])
+        self.uses = np.append(self.uses, np.zeros(len(words), np.int32))
+        self.ids = np.concatenate([self.ids, ids])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
 
     def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,12 +81,24 @@ class _WordIds:
     def forget(self, most: int) -> None:
         """Keep the ``most`` words used most often; earlier uses count half from now on."""
         kept = np.sort(np.argsort(-self.uses, kind="stable")[:most])
+        renumbered = np.full(len(self.words), -1, dtype=np.int32)
+        renumbered[kept] = np.arange(len(kept))
+        numbers = renumbered[self.numbers]
+        self.hashes, self.numbers = self.hashes[numbers >= 0], numbers[numbers >= 0]
         self.ids, self.first = self.of(kept)
         self.words, self.uses = self.words.take(pa.array(kept)), self.uses[kept] // 2
 
 
-# A full stop or comma between a letter and white space.
-_CLOSING_MARK = r"([a-z])([.,])([ \n])"
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    data, ends = utf8_arrays(words)
+    return RunHashes(byte_values(0)[data]).of(ends[:-1], ends[1:])
+
+
+_LETTERS = "a-zÀ-ÖØ-öø-ÿ"
+# Marks between a letter and white space.  An apostrophe may belong to the word, and angle brackets and bars to a special token.
+_CLOSING_MARKS = rf"([{_LETTERS}])([.,:;!?\"()*#$%&/+=-]+)([ \n])"
+# Words encoded as one text.
+JOINED_WORDS = 1_000
 
 
 class WordTokenizer:
@@ -83,16 +111,36 @@ class WordTokenizer:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._known = _WordIds()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        # Whether an id ends a run of letters.
+        self._closes = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        if suffix:
+            self._closes[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts end to end, and the number of ids of each."""
+        ids = [text.ids for text in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum()), sizes
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode_all`` for words of letters only: many are encoded as one text, and cut where an id ends a word."""
+        ids, _ = self._encode_all([" ".join(words[i: i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)])
+        ends = np.flatnonzero(self._closes[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._encode_all(words)
 
     def _numbers(self, words: pa.Array) -> np.ndarray:
         """The numbers of distinct words among the known ones, after encoding those not known yet."""
         known = self._known
-        found = pc.index_in(words, value_set=known.words)
-        unseen = words.filter(pc.is_null(found))
-        numbers = pc.fill_null(found, -1).to_numpy(zero_copy_only=False).astype(np.int64)
-        numbers[numbers < 0] = len(known.words) + np.arange(len(unseen))
-        encoded = self._tokenizer.encode_batch_fast(unseen.to_pylist(), add_special_tokens=False)
-        known.add(unseen, [word.ids for word in encoded])
+        hashes = _word_hashes(words)
+        numbers = known.find(words, hashes)
+        unseen = np.flatnonzero(numbers < 0)
+        letters = pc.match_substring_regex(words.take(pa.array(unseen)), f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        for chosen, encode in ((unseen[letters], self._encode_letters), (unseen[~letters], self._encode_all)):
+            numbers[chosen] = len(known.words) + np.arange(len(chosen))
+            new = words.take(pa.array(chosen))
+            known.add(new, hashes[chosen], *encode(new.to_numpy(zero_copy_only=False).tolist()))
         known.uses[numbers] += 1
         return numbers
 
@@ -100,7 +148,7 @@ class WordTokenizer:
         """Ids of all texts end to end, and the number of ids of each text; null is an empty text."""
         if len(self._known.words) > CACHED_WORDS:
             self._known.forget(CACHED_WORDS // 2)
-        marked = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), _CLOSING_MARK, r"\1 \2\3")
+        marked = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")), _CLOSING_MARKS, r"\1 \2\3")
         split = pc.split_pattern(pc.replace_substring(marked, "\n", " "), " ")
         counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
         # Only the distinct words of the texts are looked up.
@@ -149,10 +197,14 @@ def _tail_ids(tail: bytes) -> np.ndarray:
 
 def _distinct_terms(tails: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document number, term and count of every distinct pair, ordered by term."""
-    owner = np.repeat(np.arange(len(tails)), [len(t) for t in tails])
-    terms = np.concatenate([*tails, np.zeros(0, np.uint16)]).astype(np.int64)
-    pairs, counts = np.unique(terms * max(1, len(tails)) + owner, return_counts=True)
-    return pairs % max(1, len(tails)), pairs // max(1, len(tails)), counts
+    terms = np.concatenate([*tails, np.zeros(0, np.uint16)])
+    # Pairs are numbers of 32 bits if they fit, which sort faster.
+    size = max(1, len(tails))
+    kind = np.uint32 if (int(terms.max(initial=0)) + 1) * size < 1 << 32 else np.int64
+    owner = np.repeat(np.arange(len(tails), dtype=kind), [len(t) for t in tails])
+    pairs, counts = np.unique(terms.astype(kind) * kind(size) + owner, return_counts=True)
+    terms, owner = np.divmod(pairs, kind(size))
+    return owner.astype(np.int64), terms.astype(np.int64), counts
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -91,3 +91,44 @@ def test_word_tokenizer_gives_the_ids_of_the_whole_text():
     library = Tokenizer.from_str(DEFINITION)
     for text, got in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
         assert got.tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_closing_marks_and_special_tokens_keep_their_ids():
+    draw = random.Random(9)
+    parts = ["word", "É", "ñ", "ß", "÷", "ǆ", "e\u0301", "\u0338", "!", "***", ",%%%", ")", '"', "=", "-", "'", "'s", "<|endoftext|>", "|", ">", " ", " ", "\n", "\t", "7"]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(12))) for _ in range(20_000)]
+    ids, sizes = packing.WordTokenizer(DEFINITION).encode(pa.array(texts))
+    library = Tokenizer.from_str(DEFINITION)
+    for text, got in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
+        assert got.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_new_words_are_encoded_together_and_only_once():
+    class Counting:
+        """Counts the texts that a tokenizer encodes."""
+        texts = 0
+
+        def __init__(self, tokenizer):
+            self._tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, add_special_tokens):
+            self.texts += len(texts)
+            return self._tokenizer.encode_batch_fast(texts, add_special_tokens=add_special_tokens)
+
+    draw = random.Random(10)
+    text = " ".join("".join(draw.choices("abcdeéñ", k=9)) for _ in range(5_000))
+    words = packing.WordTokenizer(DEFINITION)
+    words._tokenizer = counting = Counting(words._tokenizer)
+    first, _ = words.encode(pa.array([text]))
+    assert first.tolist() == Tokenizer.from_str(DEFINITION).encode(text, add_special_tokens=False).ids
+    assert 0 < counting.texts <= 10
+    again, _ = words.encode(pa.array([text, "." + text]))
+    assert again.tolist()[: len(first)] == first.tolist()
+    assert counting.texts <= 11
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(packing, "_word_hashes", lambda words: np.zeros(len(words), dtype=np.uint64))
+    words, library = packing.WordTokenizer(DEFINITION), Tokenizer.from_str(DEFINITION)
+    for text in ("one two three", "three two four, one", "one"):
+        assert words.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
